@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.plans import intake, marts
+from dimforge.plans import feed_reports, intake, marts, quality
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -31,4 +31,27 @@ QUERIES: dict[str, Query] = {
     "merge_current": marts.merge_current,
     "merge_history": marts.merge_history,
     "merge_action_summary": marts.merge_action_summary,
+    "dq_not_null": quality.dq_not_null,
+    "dq_unique": quality.dq_unique,
+    "dq_accepted_values": quality.dq_accepted_values,
+    "dq_valid_email": quality.dq_valid_email,
+    "dq_suite": quality.dq_suite,
+    "dq_summary": quality.dq_summary,
+    "primary_key_check": quality.primary_key_check,
+    "foreign_key_check": quality.foreign_key_check,
+    "not_null_constraint": quality.not_null_constraint,
+    "check_constraint": quality.check_constraint,
+    "duplicate_keys": feed_reports.duplicate_keys,
+    "row_counts": feed_reports.row_counts,
+    "column_profile": feed_reports.column_profile,
+    "repeated_feed_rows": feed_reports.repeated_feed_rows,
+    "feed_file_manifest": feed_reports.feed_file_manifest,
+    "reject_rate_by_month": feed_reports.reject_rate_by_month,
+    "late_arrivals": feed_reports.late_arrivals,
+    "nationality_truncations": feed_reports.nationality_truncations,
+    "visits_per_patient": feed_reports.visits_per_patient,
+    "monthly_active_patients": feed_reports.monthly_active_patients,
+    "same_day_conflicts": feed_reports.same_day_conflicts,
+    "undated_visits": feed_reports.undated_visits,
+    "key_variants": feed_reports.key_variants,
 }
