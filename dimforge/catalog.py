@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.plans import feed_reports, intake, marts, quality
+from dimforge.plans import feed_reports, history_reports, intake, marts, quality
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -54,4 +54,17 @@ QUERIES: dict[str, Query] = {
     "same_day_conflicts": feed_reports.same_day_conflicts,
     "undated_visits": feed_reports.undated_visits,
     "key_variants": feed_reports.key_variants,
+    "entity_history": history_reports.entity_history,
+    "state_as_of": history_reports.state_as_of,
+    "open_versions": history_reports.open_versions,
+    "current_lookup": history_reports.current_lookup,
+    "table_preview": history_reports.table_preview,
+    "telecom_fields": history_reports.telecom_fields,
+    "history_interval_audit": history_reports.history_interval_audit,
+    "current_history_agreement": history_reports.current_history_agreement,
+    "as_of_visit_join": history_reports.as_of_visit_join,
+    "snapshot_diff": history_reports.snapshot_diff,
+    "change_only_history": history_reports.change_only_history,
+    "attribute_change_log": history_reports.attribute_change_log,
+    "history_repair": history_reports.history_repair,
 }

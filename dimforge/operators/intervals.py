@@ -77,7 +77,7 @@ def _levels_for(span: int) -> int:
 def interval_blocks(start_day: Column, end_day: Column, levels: int) -> Column:
     """Array of ``struct(level, block)`` covering ``[start_day, end_day)`` exactly."""
     def at_level(lvl: Column) -> Column:
-        step = F.shiftleft(F.lit(1).cast("long"), lvl)
+        step = F.pow(F.lit(2), lvl).cast("long")
         lo = F.floor((start_day + step - 1) / step).cast("long")   # ceil(a / 2^l)
         hi = F.floor(end_day / step).cast("long")                  # floor(b / 2^l)
         left = F.when((lo < hi) & (F.pmod(lo, F.lit(2)) == 1),
@@ -95,7 +95,7 @@ def point_blocks(day: Column, levels: int) -> Column:
     return F.transform(
         F.sequence(F.lit(0), F.lit(levels)),
         lambda lvl: F.struct(lvl.alias("level"),
-                             F.shiftright(day.cast("long"), lvl).alias("block")),
+                             F.floor(day / F.pow(F.lit(2), lvl)).cast("long").alias("block")),
     )
 
 
