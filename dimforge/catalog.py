@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.plans import feed_reports, history_reports, intake, marts, quality
+from dimforge.plans import control, feed_reports, history_reports, intake, jobs, marts, quality
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -67,4 +67,13 @@ QUERIES: dict[str, Query] = {
     "change_only_history": history_reports.change_only_history,
     "attribute_change_log": history_reports.attribute_change_log,
     "history_repair": history_reports.history_repair,
+    "control_seed": control.control_seed,
+    "control_update": control.control_update,
+    "strategy_dispatch": control.strategy_dispatch,
+    "ingest_job": jobs.ingest_job,
+    "transform_job": jobs.transform_job,
+    "truncate_insert": jobs.truncate_insert,
+    "load_metrics": jobs.load_metrics,
+    "full_load_job": jobs.full_load_job,
+    "two_load_replay": jobs.two_load_replay,
 }

@@ -1,64 +1,93 @@
 """Versioned Parquet snapshots: replace a table while readers keep the old one.
 
 Overwriting a Parquet folder that the same plan reads deletes the data before
-the new rows exist. Instead each write goes to a fresh numbered folder, and a
-one-row commit record is appended only after the write succeeded. Readers take
-the highest committed version, so a failed write leaves the previous version
-readable. One writer per table is assumed.
+the new rows exist. Instead each write goes to a fresh, uniquely named folder,
+and a one-row commit record naming it is appended only once the write (and any
+check on it) succeeded. Readers take the highest committed version, so a
+failed write or a refused check leaves the previous version readable. Nothing
+is ever overwritten or deleted. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class SnapshotTable:
-    """A table stored as ``<root>/v=<n>`` folders plus a ``<root>/_commits`` log."""
+    """A table stored as ``<root>/v=<n>-<tag>`` folders plus a ``<root>/_commits`` log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
+    def _exists(self, path: str) -> bool:
+        """Whether a path exists, asked of the Hadoop file system that holds it."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+
+    def _latest_commit(self):
+        log = f"{self.root}/_commits"
+        if not self._exists(log):
             return None
+        commits = self.spark.read.parquet(log)
+        return commits.orderBy(F.col("version").desc()).limit(1).first()
 
     def version(self) -> int | None:
         """The highest committed version, or None for a table never written."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
+        row = self._latest_commit()
+        return None if row is None else int(row["version"])
 
     def exists(self) -> bool:
         return self.version() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.version() if version is None else version
-        if v is None:
+    def read(self) -> DataFrame:
+        row = self._latest_commit()
+        if row is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self.path(v))
+        return self.spark.read.parquet(row["path"])
 
-    def write(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
-        """Write ``df`` as the next version and commit it; returns the new version."""
+    def stage(self, df: DataFrame) -> tuple[int, str]:
+        """Write ``df`` as the next version without committing it.
+
+        Returns ``(version, path)``. Readers keep seeing the committed version
+        until :meth:`commit` runs, so a staged version can be checked first.
+        """
         current = self.version()
         v = 0 if current is None else current + 1
-        df.write.mode("error").parquet(self.path(v))
+        path = f"{self.root}/v={v:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("error").parquet(path)
+        return v, path
+
+    def staged(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
+    def commit(self, version: int, path: str, committed_at: _dt.datetime | None = None) -> None:
         stamp = committed_at or _dt.datetime.now(_dt.timezone.utc)
-        record = self.spark.createDataFrame(
-            [(v, stamp)], "version INT, committed_at TIMESTAMP"
-        )
+        record = self.spark.createDataFrame([(version, path, stamp)],
+                                            "version INT, path STRING, committed_at TIMESTAMP")
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def adopt(self, path: str) -> int:
+        """Commit an existing Parquet folder as the next version, by reference.
+
+        The folder is only read, never changed, so a stored table can serve as
+        the starting version without a copy.
+        """
+        current = self.version()
+        v = 0 if current is None else current + 1
+        self.commit(v, path)
+        return v
+
+    def write(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
+        """Write ``df`` as the next version and commit it; returns the new version."""
+        v, path = self.stage(df)
+        self.commit(v, path, committed_at)
         return v
 
     def create_if_missing(self, empty: DataFrame) -> bool:

@@ -17,6 +17,7 @@ NAMES = available()
 NEEDS_KEYS = {
     "current_projection", "history_projection", "change_detection", "upsert",
     "insert_ignore", "merge_current", "merge_history", "merge_action_summary",
+    "transform_job", "truncate_insert", "load_metrics", "full_load_job", "two_load_replay",
 }
 
 
@@ -36,9 +37,8 @@ def test_small_tables(spark, small, name):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_odd_rows(spark, odd, name):
-    df = QUERIES[name](spark, odd)
     if name in NEEDS_KEYS and _has_accepted_null_key(odd):
         with pytest.raises(Exception, match="insurance_number"):
-            df.collect()
+            QUERIES[name](spark, odd).collect()
         return
-    assert_same(df, odd, reference_sql(name))
+    assert_same(QUERIES[name](spark, odd), odd, reference_sql(name))
