@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.plans import control, feed_reports, history_reports, intake, jobs, marts, quality
+from dimforge.plans import approximate, control, feed_reports, history_reports, intake, jobs, marts, quality
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -76,4 +76,9 @@ QUERIES: dict[str, Query] = {
     "load_metrics": jobs.load_metrics,
     "full_load_job": jobs.full_load_job,
     "two_load_replay": jobs.two_load_replay,
+    "approx_distinct_patients": approximate.approx_distinct_patients,
+    "approx_column_profile": approximate.approx_column_profile,
+    "approx_frequent_keys": approximate.approx_frequent_keys,
+    "approx_visit_quantiles": approximate.approx_visit_quantiles,
+    "patient_identity_clusters": approximate.patient_identity_clusters,
 }
