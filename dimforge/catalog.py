@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.plans import approximate, control, feed_reports, history_reports, intake, jobs, marts, quality
+from dimforge.plans import approximate, control, history_fold, feed_reports, history_reports, intake, jobs, marts, quality
+from dimforge.streaming import feed_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -81,4 +82,10 @@ QUERIES: dict[str, Query] = {
     "approx_frequent_keys": approximate.approx_frequent_keys,
     "approx_visit_quantiles": approximate.approx_visit_quantiles,
     "patient_identity_clusters": approximate.patient_identity_clusters,
+    "stream_raw_ingest": feed_stream.stream_raw_ingest,
+    "stream_current_state": feed_stream.stream_current_state,
+    "stream_reject_counts": feed_stream.stream_reject_counts,
+    "stream_visit_counts": feed_stream.stream_visit_counts,
+    "stream_history_upsert": feed_stream.stream_history_upsert,
+    "incremental_history_load": history_fold.incremental_history_load,
 }

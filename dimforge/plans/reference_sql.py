@@ -17,6 +17,8 @@ from dimforge.functions.text import DATE_SHAPE, EMAIL_SHAPE, WHITESPACE_CODE_POI
 from dimforge.plans.patients import FEED_COLUMNS
 
 _HERE = Path(__file__).parent
+# Folders holding reference SQL beside the queries' code.
+_FOLDERS = (_HERE, _HERE.parent / "streaming", _HERE.parent / "sources")
 
 WS_SQL = "(" + " || ".join(f"chr({cp})" for cp in WHITESPACE_CODE_POINTS) + ")"
 
@@ -31,11 +33,20 @@ def _expand(text: str) -> str:
     return text
 
 
+def _file(name: str) -> Path:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise FileNotFoundError(f"no reference SQL for {name!r}")
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB SQL text stating what query ``name`` returns."""
-    return _expand((_HERE / f"{name}.sql").read_text())
+    return _expand(_file(name).read_text())
 
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "feed_checks")
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql")
+                  if p.stem != "feed_checks")

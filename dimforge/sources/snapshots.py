@@ -17,6 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 class SnapshotTable:
     """A table stored as ``<root>/v=<n>-<tag>`` folders plus a ``<root>/_commits`` log."""
 
@@ -24,16 +32,9 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _exists(self, path: str) -> bool:
-        """Whether a path exists, asked of the Hadoop file system that holds it."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-
     def _latest_commit(self):
         log = f"{self.root}/_commits"
-        if not self._exists(log):
+        if not path_exists(self.spark, log):
             return None
         commits = self.spark.read.parquet(log)
         return commits.orderBy(F.col("version").desc()).limit(1).first()
@@ -67,12 +68,25 @@ class SnapshotTable:
     def staged(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def commit(self, version: int, path: str, committed_at: _dt.datetime | None = None) -> None:
+    def commit(self, version: int, path: str, committed_at: _dt.datetime | None = None,
+               tag: str | None = None) -> None:
+        """Append the commit record that makes a staged version the current one.
+
+        ``tag`` names what produced the version (such as a micro-batch id), so a
+        replayed producer can see it already committed.
+        """
         stamp = committed_at or _dt.datetime.now(_dt.timezone.utc)
-        record = self.spark.createDataFrame([(version, path, stamp)],
-                                            "version INT, path STRING, committed_at TIMESTAMP")
+        record = self.spark.createDataFrame(
+            [(version, path, stamp, tag)],
+            "version INT, path STRING, committed_at TIMESTAMP, tag STRING")
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
+    def has_tag(self, tag: str) -> bool:
+        log = f"{self.root}/_commits"
+        if not path_exists(self.spark, log):
+            return False
+        return bool(self.spark.read.parquet(log).where(F.col("tag") == tag).limit(1).collect())
+
     def adopt(self, path: str) -> int:
         """Commit an existing Parquet folder as the next version, by reference.
 
@@ -84,10 +98,11 @@ class SnapshotTable:
         self.commit(v, path)
         return v
 
-    def write(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
+    def write(self, df: DataFrame, committed_at: _dt.datetime | None = None,
+              tag: str | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns the new version."""
         v, path = self.stage(df)
-        self.commit(v, path, committed_at)
+        self.commit(v, path, committed_at, tag)
         return v
 
     def create_if_missing(self, empty: DataFrame) -> bool:
