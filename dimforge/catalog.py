@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.plans import approximate, control, history_fold, feed_reports, history_reports, intake, jobs, marts, quality
+from dimforge.plans import approximate, control, csv_intake, history_fold, feed_reports, history_reports, intake, jobs, marts, quality
 from dimforge.streaming import feed_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -88,4 +88,7 @@ QUERIES: dict[str, Query] = {
     "stream_visit_counts": feed_stream.stream_visit_counts,
     "stream_history_upsert": feed_stream.stream_history_upsert,
     "incremental_history_load": history_fold.incremental_history_load,
+    "csv_scan": csv_intake.csv_scan,
+    "csv_structure_report": csv_intake.csv_structure_report,
+    "csv_ingest_job": csv_intake.csv_ingest_job,
 }
