@@ -104,13 +104,16 @@ def interval_join(points: DataFrame, intervals: DataFrame, key: str, point_day:
     """Pair each point with every interval of the same key that contains it.
 
     ``points`` has ``key`` and the DATE ``point_day``; ``intervals`` has ``key``,
-    DATE ``start`` and nullable DATE ``end`` (NULL = open), half-open. ``origin``
-    and ``horizon`` are ISO dates bounding every date that occurs (an open end
-    is treated as ``horizon`` + 1 day). The result holds all point columns and
-    all interval columns except ``key`` (interval columns must not clash).
+    DATE ``start`` and nullable DATE ``end`` (NULL = open), half-open.
+    ``origin`` and ``horizon`` are ISO dates bounding every interval date; an
+    open end is treated as ``horizon`` + 1 day. Points outside the bounds are
+    clamped: before ``origin`` no interval holds them, and after ``horizon`` only
+    open intervals do, exactly as at ``horizon`` + 1 day. The result holds all
+    point columns and all interval columns (interval columns must not clash).
     """
     base = F.to_date(F.lit(origin))
-    levels = _levels_for((_dt.date.fromisoformat(horizon) - _dt.date.fromisoformat(origin)).days + 2)
+    span = (_dt.date.fromisoformat(horizon) - _dt.date.fromisoformat(origin)).days + 2
+    levels = _levels_for(span)
     open_end = F.date_add(F.to_date(F.lit(horizon)), 1)
 
     iv = intervals.withColumn("_a", F.datediff(F.col(start), base)).withColumn(
@@ -120,7 +123,11 @@ def interval_join(points: DataFrame, intervals: DataFrame, key: str, point_day:
     iv = iv.select(*intervals.columns, F.col("_blk.level").alias("_lvl"),
                    F.col("_blk.block").alias("_blk"))
 
-    pt = points.withColumn("_d", F.datediff(F.col(point_day), base))
+    # Points before origin match nothing; a point after horizon lies in exactly
+    # the intervals holding horizon itself (only open ones reach past it).
+    horizon_day = span - 2
+    pt = points.withColumn("_d", F.least(F.datediff(F.col(point_day), base), F.lit(horizon_day)))
+    pt = pt.where(F.col("_d") >= 0)
     pt = pt.select("*", F.explode(point_blocks(F.col("_d"), levels)).alias("_blk"))
     pt = pt.select(*points.columns, F.col("_blk.level").alias("_lvl"),
                    F.col("_blk.block").alias("_blk"))
