@@ -91,4 +91,8 @@ QUERIES: dict[str, Query] = {
     "csv_scan": csv_intake.csv_scan,
     "csv_structure_report": csv_intake.csv_structure_report,
     "csv_ingest_job": csv_intake.csv_ingest_job,
+    "dq_failures": quality.dq_failures,
+    "schema_setup": jobs.schema_setup,
+    "surrogate_key": jobs.surrogate_key,
+    "entity_keys": marts.entity_keys,
 }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.compare import changed_columns
+from dimforge.functions.keys import entity_key, version_key
 from dimforge.operators.intervals import next_start
 from dimforge.operators.merge import ACTIONS, merge
 from dimforge.plans import patients as P
@@ -120,3 +121,11 @@ def merge_action_summary(spark: SparkSession, folder: str) -> DataFrame:
         "table_name STRING, action STRING")
     return grid.join(counted, ["table_name", "action"], "left").select(
         "table_name", "action", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("rows"))
+
+
+def entity_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted feed row: the patient id (hash of the key) and, for dated visits,
+    the version id (hash of the key followed by the ISO visit date)."""
+    a = accepted(spark, folder)
+    return a.select("feed_row", P.KEY, entity_key(F.col(P.KEY)).alias("patient_id"),
+                    version_key(F.col(P.KEY), F.col("visit_date")).alias("version_id"))
