@@ -31,13 +31,19 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The latest commit this object wrote or read; with one writer per table
+        # it stays current, so the log is read at most once per object.
+        self._latest: dict | None = None
 
     def _latest_commit(self):
+        if self._latest is not None:
+            return self._latest
         log = f"{self.root}/_commits"
         if not path_exists(self.spark, log):
             return None
-        commits = self.spark.read.parquet(log)
-        return commits.orderBy(F.col("version").desc()).limit(1).first()
+        row = self.spark.read.parquet(log).orderBy(F.col("version").desc()).limit(1).first()
+        self._latest = None if row is None else row.asDict()
+        return self._latest
 
     def version(self) -> int | None:
         """The highest committed version, or None for a table never written."""
@@ -80,6 +86,7 @@ class SnapshotTable:
             [(version, path, stamp, tag)],
             "version INT, path STRING, committed_at TIMESTAMP, tag STRING")
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._latest = {"version": version, "path": path, "committed_at": stamp, "tag": tag}
 
     def has_tag(self, tag: str) -> bool:
         log = f"{self.root}/_commits"
