@@ -154,6 +154,43 @@ def dated_versions(values: DataFrame) -> DataFrame:
         "_order_row", "feed_row")
 
 
+def visit_days(visits: DataFrame) -> DataFrame:
+    """Accepted visits reduced to one row per key and visit date (undated visits
+    form one row per key with a NULL date), from the highest feed_row, with
+    ``same_day_rows``. Both marts can be built from this smaller table.
+
+    A NULL key fails the query.
+    """
+    values = mart_values(visits).withColumn(
+        KEY, required(F.col(KEY), "accepted visit without insurance_number"))
+    payload = [c for c in values.columns if c not in (KEY, "visit_date", "feed_row")]
+    return top_row_per_key(values, [KEY, "visit_date"], [("row", F.col("feed_row"))],
+                           payload, count_as="same_day_rows").withColumnRenamed(
+        "_order_row", "feed_row")
+
+
+def current_from_days(days: DataFrame) -> DataFrame:
+    """The current-state mart from :func:`visit_days` rows."""
+    best = top_row_per_key(
+        days, [KEY],
+        [("has_date", F.col("visit_date").isNotNull()), ("date", F.col("visit_date")),
+         ("row", F.col("feed_row"))],
+        [c for c in days.columns if c not in (KEY, "same_day_rows")])
+    return best.select(entity_key(F.col(KEY)).alias("id"), *CURRENT_COLUMNS[1:])
+
+
+def history_from_days(days: DataFrame) -> DataFrame:
+    """The Type 2 history mart from :func:`visit_days` rows."""
+    dated = days.where(F.col("visit_date").isNotNull())
+    versions = next_start(dated, [KEY], "visit_date")
+    return versions.select(
+        version_key(F.col(KEY), F.col("visit_date")).alias("id"),
+        entity_key(F.col(KEY)).alias("patient_id"),
+        "full_name", "address", "telecom", "marital_status", "nationality",
+        F.col("visit_date").alias("valid_from"), F.col("valid_to"),
+    )
+
+
 def history_versions(visits: DataFrame) -> DataFrame:
     """The Type 2 history mart: one version per key and visit date, valid until the
     key's next visit date (NULL for the latest). A NULL key fails the query."""
