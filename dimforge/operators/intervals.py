@@ -75,28 +75,30 @@ def _levels_for(span: int) -> int:
 
 
 def interval_blocks(start_day: Column, end_day: Column, levels: int) -> Column:
-    """Array of ``struct(level, block)`` covering ``[start_day, end_day)`` exactly."""
-    def at_level(lvl: Column) -> Column:
-        step = F.pow(F.lit(2), lvl).cast("long")
-        lo = F.floor((start_day + step - 1) / step).cast("long")   # ceil(a / 2^l)
-        hi = F.floor(end_day / step).cast("long")                  # floor(b / 2^l)
-        left = F.when((lo < hi) & (F.pmod(lo, F.lit(2)) == 1),
-                      F.struct(lvl.alias("level"), lo.alias("block")))
-        right = F.when((lo < hi) & (F.pmod(hi, F.lit(2)) == 1),
-                       F.struct(lvl.alias("level"), (hi - 1).alias("block")))
-        return F.array(left, right)
+    """Array of ``struct(level, block)`` covering ``[start_day, end_day)`` exactly,
+    with NULL entries where a level needs no block (drop them after exploding).
 
-    per_level = F.transform(F.sequence(F.lit(0), F.lit(levels)), at_level)
-    return F.filter(F.flatten(per_level), lambda b: b.isNotNull())
+    Written out per level with literal shifts, so it compiles with the rest of
+    the stage instead of running as an interpreted lambda. Days must be >= 0.
+    """
+    a, b = start_day.cast("long"), end_day.cast("long")
+    blocks = []
+    for lvl in range(levels + 1):
+        lo = F.shiftright(a + F.lit((1 << lvl) - 1), lvl)   # ceil(a / 2^l)
+        hi = F.shiftright(b, lvl)                           # floor(b / 2^l)
+        some = lo < hi
+        blocks.append(F.when(some & (lo.bitwiseAND(F.lit(1)) == 1),
+                             F.struct(F.lit(lvl).alias("level"), lo.alias("block"))))
+        blocks.append(F.when(some & (hi.bitwiseAND(F.lit(1)) == 1),
+                             F.struct(F.lit(lvl).alias("level"), (hi - 1).alias("block"))))
+    return F.array(*blocks)
 
 
 def point_blocks(day: Column, levels: int) -> Column:
     """Array of ``struct(level, block)``: the one block per level holding ``day``."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(levels)),
-        lambda lvl: F.struct(lvl.alias("level"),
-                             F.floor(day / F.pow(F.lit(2), lvl)).cast("long").alias("block")),
-    )
+    d = day.cast("long")
+    return F.array(*[F.struct(F.lit(lvl).alias("level"), F.shiftright(d, lvl).alias("block"))
+                     for lvl in range(levels + 1)])
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, key: str, point_day: str,
@@ -120,6 +122,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, key: str, point_day:
         "_b", F.datediff(F.coalesce(F.col(end), open_end), base))
     iv = iv.where(F.col("_a") < F.col("_b"))
     iv = iv.select("*", F.explode(interval_blocks(F.col("_a"), F.col("_b"), levels)).alias("_blk"))
+    iv = iv.where(F.col("_blk").isNotNull())
     iv = iv.select(*intervals.columns, F.col("_blk.level").alias("_lvl"),
                    F.col("_blk.block").alias("_blk"))
 

@@ -15,6 +15,7 @@ from dimforge.functions.keys import entity_key, version_key
 from dimforge.operators.intervals import next_start
 from dimforge.operators.merge import ACTIONS, merge
 from dimforge.plans import patients as P
+from dimforge.session import shared_root
 from dimforge.sources.tables import read_table
 
 
@@ -107,10 +108,15 @@ def merge_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_action_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """How many ids each merge inserts, updates, leaves unchanged or retains."""
-    cur = merge_into_current(stored_current(spark, folder), current_projection(spark, folder),
+    """How many ids each merge inserts, updates, leaves unchanged or retains.
+
+    Both sources come from one checkpointed per-day reduction of the feed.
+    """
+    shared_root(spark)
+    days = P.visit_days(accepted(spark, folder)).checkpoint()
+    cur = merge_into_current(stored_current(spark, folder), P.current_from_days(days),
                              action_col="action")
-    hist = merge_into_history(stored_history(spark, folder), history_projection(spark, folder),
+    hist = merge_into_history(stored_history(spark, folder), P.history_from_days(days),
                               action_col="action")
     counted = (cur.groupBy("action").count().withColumn("table_name", F.lit("patient_current"))
                .unionByName(hist.groupBy("action").count()
