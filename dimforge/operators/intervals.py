@@ -38,7 +38,7 @@ def next_later_start(df: DataFrame, partition: str, start: str, name: str = "val
             .drop(tmp))
 
 
-def state_on(versions: DataFrame, day: Column, start: str = "valid_from", end: str = "valid_to",
+def valid_on(day: Column, start: str = "valid_from", end: str = "valid_to",
              open_end: Column | None = None, inclusive_end: bool = False) -> Column:
     """Predicate: the version is valid on ``day``.
 
