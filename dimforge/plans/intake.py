@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.text import parse_ymd, valid_email
 from dimforge.plans import patients as P
+from dimforge.session import run_folder
+from dimforge.sources.snapshots import SnapshotTable
 from dimforge.sources.tables import read_table
 
 
@@ -58,11 +60,15 @@ def split_feed_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 def split_valid_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine: cleaned rejected rows with their reasons.
 
-    The accepted side is :func:`split_feed_sides`' first output; the ingest job
-    writes both sides.
+    Both sides are written, each to its own table (``accepted`` and
+    ``quarantine`` under a fresh run folder); the quarantine is returned.
     """
-    _, rejected = split_feed_sides(spark, folder)
-    return rejected
+    root = run_folder(spark, "split_valid_rejected")
+    accepted, rejected = split_feed_sides(spark, folder)
+    SnapshotTable(spark, f"{root}/accepted").write(accepted)
+    quarantine = SnapshotTable(spark, f"{root}/quarantine")
+    quarantine.write(rejected)
+    return quarantine.read()
 
 
 def reject_report(spark: SparkSession, folder: str) -> DataFrame:

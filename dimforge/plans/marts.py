@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.compare import changed_columns
 from dimforge.functions.keys import entity_key, version_key
+from dimforge.operators.constraints import key_violations, missing_references
 from dimforge.operators.intervals import next_start
 from dimforge.operators.merge import ACTIONS, merge
 from dimforge.plans import patients as P
-from dimforge.session import shared_root
-from dimforge.sources.tables import read_table
+from dimforge.session import run_folder, shared_root
+from dimforge.sources.snapshots import SnapshotTable, replace_checked
+from dimforge.sources.tables import read_table, table_path
 
 
 def accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,14 +99,49 @@ def insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
     return merge(stored_history(spark, folder), history_projection(spark, folder), "id", [])
 
 
+def key_problems(df: DataFrame, key: str = "id") -> DataFrame:
+    """Violations of a primary key, as ``constraint`` rows."""
+    return key_violations(df, key).select(F.lit(f"{key} key").alias("constraint"))
+
+
+def history_problems(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Violations of the history's key, required start and patient reference."""
+    return key_problems(history).unionByName(
+        history.where(F.col("valid_from").isNull()).select(F.lit("valid_from not null").alias("constraint"))
+    ).unionByName(
+        missing_references(history, "patient_id", current, "id", ["id"]).select(
+            F.lit("patient_id reference").alias("constraint")))
+
+
 def merge_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Current mart after merging the feed's latest states (changed rows only)."""
-    return merge_into_current(stored_current(spark, folder), current_projection(spark, folder))
+    """Current mart after merging the feed's latest states (changed rows only).
+
+    The merged mart replaces the stored one (as a new snapshot version) only
+    after its key is checked.
+    """
+    table = SnapshotTable(spark, run_folder(spark, "merge_current") + "/patient_current")
+    table.adopt(table_path(folder, "patient_current"))
+    merged = merge_into_current(table.read().select(*P.CURRENT_COLUMNS),
+                                current_projection(spark, folder))
+    replace_checked(table, merged, key_problems)
+    return table.read()
 
 
 def merge_history(spark: SparkSession, folder: str) -> DataFrame:
-    """History after merging the feed's versions (new versions and end dates)."""
-    return merge_into_history(stored_history(spark, folder), history_projection(spark, folder))
+    """History after merging the feed's versions (new versions and end dates).
+
+    The merged history replaces the stored one only after its key, required
+    start dates and patient references (against the current mart merged from
+    the same feed) are checked.
+    """
+    root = run_folder(spark, "merge_history")
+    table = SnapshotTable(spark, f"{root}/patient_history")
+    table.adopt(table_path(folder, "patient_history"))
+    merged = merge_into_history(table.read().select(*P.HISTORY_COLUMNS),
+                                history_projection(spark, folder))
+    current = merge_into_current(stored_current(spark, folder), current_projection(spark, folder))
+    replace_checked(table, merged, lambda staged: history_problems(staged, current))
+    return table.read()
 
 
 def merge_action_summary(spark: SparkSession, folder: str) -> DataFrame:

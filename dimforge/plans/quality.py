@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from dimforge.operators import quality as Q
 from dimforge.plans import patients as P
 from dimforge.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 ALLOWED_STRATEGIES = ("merge", "truncate_insert")
 # Coded feed columns and their accepted values.
 ACCEPTED_LISTS = {"gender": P.GENDERS, "blood_type": P.BLOOD_TYPES,
@@ -66,7 +70,13 @@ def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Passed and failed checks and the exit status of a quality run."""
+    """Passed and failed checks and the exit status of a quality run.
+
+    Each failed check is logged with a statement of its violation predicate.
+    """
+    for row in dq_failures(spark, folder).orderBy("check_id").collect():
+        log.warning("check %s failed on %s.%s (%s violations): %s", row["check_id"], row["asset"],
+                    row["column_name"], row["violations"], row["violation"])
     return Q.summarize(dq_suite(spark, folder))
 
 

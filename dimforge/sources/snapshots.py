@@ -118,3 +118,19 @@ class SnapshotTable:
             return False
         self.write(empty)
         return True
+
+
+def replace_checked(table: SnapshotTable, df: DataFrame, violations) -> int:
+    """Stage ``df`` as the next version, run ``violations(staged)`` on the written
+    rows, and commit only when it returns no row; returns the committed version.
+
+    ``violations`` maps the staged DataFrame to a DataFrame of violations with a
+    ``constraint`` column. A refused version stays uncommitted, so readers keep
+    the previous one.
+    """
+    version, path = table.stage(df)
+    bad = violations(table.staged(path)).limit(1).collect()
+    if bad:
+        raise ValueError(f"refusing to replace {table.root}: {bad[0]['constraint']} violated")
+    table.commit(version, path)
+    return version
