@@ -137,9 +137,11 @@ def merge_history(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "merge_history")
     table = SnapshotTable(spark, f"{root}/patient_history")
     table.adopt(table_path(folder, "patient_history"))
-    merged = merge_into_history(table.read().select(*P.HISTORY_COLUMNS),
-                                history_projection(spark, folder))
-    current = merge_into_current(stored_current(spark, folder), current_projection(spark, folder))
+    # One checkpointed per-day reduction of the feed serves both the history
+    # source and the current mart the references are checked against.
+    days = P.visit_days(accepted(spark, folder)).checkpoint()
+    merged = merge_into_history(table.read().select(*P.HISTORY_COLUMNS), P.history_from_days(days))
+    current = merge_into_current(stored_current(spark, folder), P.current_from_days(days))
     replace_checked(table, merged, lambda staged: history_problems(staged, current))
     return table.read()
 
