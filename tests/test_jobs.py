@@ -185,3 +185,17 @@ def test_checks_on_empty_table_and_unknown_check(spark):
     assert got == {1: 2, 2: 2}
     with pytest.raises(ValueError):
         run_checks({"t": values}, [Check(9, "t", "missing", "not_null")])
+
+
+def test_state_as_of_bounds(spark):
+    from dimforge.plans.history_reports import state_as_of
+    wh = run_two_loads(spark, CTL.MERGE, CTL.MERGE)
+    folder = tempfile.mkdtemp(prefix="as-of-")
+    wh.table(jobs.HISTORY).read().write.parquet(f"{folder}/patient_history.parquet")
+    inclusive = state_as_of(spark, folder, day="2024-03-01", today="2025-01-01", key="A")
+    half_open = state_as_of(spark, folder, day="2024-03-01", today="2025-01-01", key="A",
+                            half_open=True)
+    assert sorted(r["address"] for r in inclusive.collect()) == ["a1", "a2"]
+    assert [r["address"] for r in half_open.collect()] == ["a2"]
+    late = state_as_of(spark, folder, day="2026-01-01", today="2025-01-01", key="A")
+    assert late.count() == 0
