@@ -105,7 +105,6 @@ def test_refused_load_keeps_previous_marts(spark):
                                     CTL.CONTROL_SCHEMA)
     jobs.ingest(feed(spark, LOAD_1), wh, RUN_AT)
     jobs.transform(wh, jobs.visits_from_raw(wh.table(jobs.RAW).read()), control)
-    before = (wh.table(jobs.CURRENT).version(), wh.table(jobs.HISTORY).version())
     # A stored version whose patient is missing from the current mart.
     orphan = wh.table(jobs.HISTORY).read().limit(1).withColumn("id", F.lit("x")).withColumn(
         "patient_id", F.lit("missing"))
