@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dimforge.functions.text import clean
 from dimforge.operators.latest import top_row_per_key
 from dimforge.operators.merge import merge
 
@@ -55,3 +56,18 @@ def test_conditional_merge(spark, target, source, parts):
     assert got == want
     twice = {r["id"]: (r["tracked"], r["frozen"]) for r in merge(once, s, "id", ["tracked"], ["tracked"]).collect()}
     assert twice == got
+
+
+TEXT = st.text(alphabet=st.sampled_from(list("ab é") + [chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1F, 0x20, 0x85, 0xA0, 0x1680, 0x2000, 0x200A, 0x200B,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF)]), max_size=8)
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), TEXT), max_size=20))
+def test_clean_equals_python_strip_and_is_idempotent(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v STRING")
+    once = df.select(clean("v").alias("c"))
+    got = [r["c"] for r in once.collect()]
+    assert got == [None if v is None or v.strip() == "" else v.strip() for v in values]
+    assert [r[0] for r in once.select(clean("c")).collect()] == got
