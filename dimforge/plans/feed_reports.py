@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.functions.text import clean, code_point_length, fold_key
+from dimforge.functions.text import clean, code_point_length, fold_key, parse_ymd
 from dimforge.plans import patients as P
 from dimforge.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def _tagged(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned feed with reasons, parsed visit date and the file columns."""
     feed = _feed(spark, folder)
     tagged = P.with_reject_reason(P.cleaned_feed(feed, ("feed_row", "feed_file", "received_at")))
-    return tagged.withColumn("visit_date", P.parse_ymd(F.col("last_visit_date")))
+    return tagged.withColumn("visit_date", parse_ymd(F.col("last_visit_date")))
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +177,7 @@ def undated_visits(spark: SparkSession, folder: str) -> DataFrame:
                                        *P.FEED_COLUMNS)
     tagged = P.with_reject_reason(P.cleaned_feed(feed, ("feed_row", "visit_text")))
     return tagged.where(F.col(P.REJECT_REASON).isNull()
-                        & P.parse_ymd(F.col("last_visit_date")).isNull()).select(
+                        & parse_ymd(F.col("last_visit_date")).isNull()).select(
         "feed_row", P.KEY, "visit_text")
 
 

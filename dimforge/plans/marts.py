@@ -160,8 +160,7 @@ def merge_action_summary(spark: SparkSession, folder: str) -> DataFrame:
     counted = (cur.groupBy("action").count().withColumn("table_name", F.lit("patient_current"))
                .unionByName(hist.groupBy("action").count()
                             .withColumn("table_name", F.lit("patient_history"))))
-    spark_ = counted.sparkSession
-    grid = spark_.createDataFrame(
+    grid = spark.createDataFrame(
         [(t, a) for t in ("patient_current", "patient_history") for a in ACTIONS],
         "table_name STRING, action STRING")
     return grid.join(counted, ["table_name", "action"], "left").select(

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.keys import entity_key, required
+from dimforge.functions.text import parse_ymd
 from dimforge.plans import patients as P
 from dimforge.plans.history_fold import fold_versions, new_versions, start_state
 from dimforge.session import run_folder
@@ -57,7 +58,7 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def _tagged(stream: DataFrame) -> DataFrame:
     tagged = P.with_reject_reason(P.cleaned_feed(stream, ("feed_row", "feed_file", "received_at")))
-    return tagged.withColumn("visit_date", P.parse_ymd(F.col("last_visit_date")))
+    return tagged.withColumn("visit_date", parse_ymd(F.col("last_visit_date")))
 
 
 def _run(query) -> None:
@@ -73,7 +74,7 @@ def raw_ingest(stream: DataFrame, root: str) -> tuple[str, str]:
     ``<root>/quarantine``; returns both folders."""
     tagged = _tagged(stream)
     accepted = tagged.where(F.col(P.REJECT_REASON).isNull()).select(
-        "feed_row", *[P.parse_ymd(F.col(c)).alias(c) if c in ("birth_date", "last_visit_date")
+        "feed_row", *[parse_ymd(F.col(c)).alias(c) if c in ("birth_date", "last_visit_date")
                       else F.col(c) for c in P.FEED_COLUMNS])
     rejected = tagged.where(F.col(P.REJECT_REASON).isNotNull()).select(
         "feed_row", *P.FEED_COLUMNS, P.REJECT_REASON)
