@@ -15,11 +15,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dimforge.plans import history_fold, marts
+from dimforge.plans.reference_sql import reference_sql
 from dimforge.sources.snapshots import SnapshotTable
 from dimforge.sources.tables import read_table
 from dimforge.streaming import feed_stream as S
 
-from compare import rows_of
+from compare import assert_same, rows_of
 
 CHUNKS = 5
 
@@ -125,3 +126,18 @@ def test_incremental_load_restart(spark, small):
     assert done.count() == done.select("feed_file").distinct().count() == len(files)
     at_once = history_fold.incremental_history_load(spark, small, files_per_commit=10 ** 9)
     same_rows(history.read().select(*marts.P.HISTORY_COLUMNS), at_once)
+
+
+def test_counts_independent_of_batches(spark, small, staged):
+    _, paths = staged
+    folder = _arrivals(paths, CHUNKS)
+    root = tempfile.mkdtemp(prefix="stream-counts-")
+    rejects = SnapshotTable(spark, f"{root}/rejects")
+    S.publish_each_batch(S.reject_counts_stream(S.feed_stream(spark, folder, max_files_per_trigger=1)),
+                         rejects, f"{root}/checkpoints/rejects")
+    assert_same(rejects.read(), small, reference_sql("stream_reject_counts"))
+    visits = SnapshotTable(spark, f"{root}/visits")
+    counts, _ = S.visit_counts_stream(S.feed_stream(spark, folder, max_files_per_trigger=1))
+    S.publish_each_batch(counts, visits, f"{root}/checkpoints/visits")
+    assert visits.version() == CHUNKS - 1
+    assert_same(visits.read(), small, reference_sql("stream_visit_counts"))
