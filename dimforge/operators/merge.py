@@ -65,11 +65,12 @@ def merge(target: DataFrame, source: DataFrame, key: str, update: Sequence[str],
         else:
             out.append(F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
     if action_col:
-        would_change = changed if update else F.lit(False)
-        if compare is None and update:
-            would_change = F.lit(False)
-            for c in update:
-                would_change = would_change | differs(F.col(f"t_{c}"), F.col(f"s_{c}"))
+        # A matched row is updated when the merge takes the source's values and
+        # at least one of them differs from the stored one.
+        would_change = F.lit(False)
+        for c in update:
+            would_change = would_change | differs(F.col(f"t_{c}"), F.col(f"s_{c}"))
+        would_change = take_update & would_change
         out.append(
             F.when(~in_t, F.lit(INSERTED))
             .when(~in_s, F.lit(RETAINED))
