@@ -110,8 +110,9 @@ def interval_join(points: DataFrame, intervals: DataFrame, key: str, point_day:
     ``origin`` and ``horizon`` are ISO dates bounding every interval date; an
     open end is treated as ``horizon`` + 1 day. Points outside the bounds are
     clamped: before ``origin`` no interval holds them, and after ``horizon`` only
-    open intervals do, exactly as at ``horizon`` + 1 day. The result holds all
-    point columns and all interval columns (interval columns must not clash).
+    open intervals do, exactly as on ``horizon`` itself (every closed interval
+    ends by then), so such points are joined as if on ``horizon``. The result
+    holds all point columns and all interval columns (which must not clash).
     """
     base = F.to_date(F.lit(origin))
     span = (_dt.date.fromisoformat(horizon) - _dt.date.fromisoformat(origin)).days + 2
