@@ -1,13 +1,15 @@
 """Approximate aggregates that stay cheap at any scale.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-  sketches merge across map tasks.
-* Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``).
-* Frequent items use a Misra-Gries summary per partition: each partition keeps
-  at most ``counters`` items with counts under-estimated by at most
-  ``rows_in_partition / (counters + 1)``. Summing the partition summaries keeps
-  the total error below ``N / (counters + 1)``, and only the summaries, never the
-  rows, cross the network.
+* Distinct counts use Spark's theta sketches (``theta_sketch_agg``), exact up to
+  their nominal size and merged across map tasks.
+* Quantiles use Spark's ``percentile_approx`` summaries.
+* Frequent items (here) use a Misra-Gries summary per partition: each partition
+  keeps at most ``counters`` items with counts under-estimated by at most
+  ``rows_in_partition / (counters + 1)``; when more items are seen, the
+  ``counters + 1``-th largest count is subtracted from every count and items
+  reaching zero are dropped. Summing the partition summaries keeps the total
+  error below ``N / (counters + 1)``, and only the summaries, never the rows,
+  cross the network.
 """
 
 from __future__ import annotations
@@ -19,19 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def misra_gries(counts: pd.Series, counters: int) -> pd.Series:
-    """Reduce exact item counts to a Misra-Gries summary of ``counters`` items.
-
-    Items are kept when their count exceeds the ``counters + 1``-th largest
-    count, which is subtracted from each kept count.
-    """
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
 def frequent_items(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
     """``(item, approx_count)`` for items that may be frequent in ``column``.
 
