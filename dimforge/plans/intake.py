@@ -7,7 +7,7 @@ except the report, which adds one small grouped count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import parse_ymd, valid_email
@@ -78,24 +78,29 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_from_tagged(tagged: DataFrame) -> DataFrame:
-    """Report rows ``(category, label, rows)`` from a frame tagged with reasons."""
-    per_reason = tagged.groupBy(F.col(P.REJECT_REASON).alias("label")).agg(
-        F.count(F.lit(1)).alias("rows"))
-    totals = per_reason.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("read"),
-        F.coalesce(F.sum(F.when(F.col("label").isNull(), F.col("rows"))), F.lit(0))
-        .cast("bigint").alias("accepted"),
-        F.coalesce(F.sum(F.when(F.col("label").isNotNull(), F.col("rows"))), F.lit(0))
-        .cast("bigint").alias("rejected"),
-    )
-    total_rows = totals.select(
-        F.lit("total").alias("category"),
-        F.explode(F.array(
-            F.struct(F.lit("read").alias("label"), F.col("read").alias("rows")),
-            F.struct(F.lit("accepted").alias("label"), F.col("accepted").alias("rows")),
-            F.struct(F.lit("rejected").alias("label"), F.col("rejected").alias("rows")),
-        )).alias("t"),
-    ).select("category", "t.label", "t.rows")
-    reason_rows = per_reason.where(F.col("label").isNotNull()).select(
-        F.lit("reason").alias("category"), "label", F.col("rows").cast("bigint"))
-    return total_rows.unionByName(reason_rows)
+    """Report rows ``(category, label, rows)`` from a frame tagged with reasons.
+
+    One scan: a rollup counts rows per reason list (NULL = accepted) and in
+    total; the grand total also exists for an empty feed. The few resulting
+    rows (at most one per reason combination, plus two) become the report
+    through a window over that small result.
+    """
+    counts = tagged.rollup(F.col(P.REJECT_REASON).alias("label")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.grouping_id().alias("_total"))
+    everything = Window.partitionBy()
+    accepted = F.coalesce(F.max(F.when((F.col("_total") == 0) & F.col("label").isNull(),
+                                       F.col("rows"))).over(everything), F.lit(0)).cast("bigint")
+    counts = counts.withColumn("_accepted", accepted)
+    totals = F.array(
+        F.struct(F.lit("total").alias("category"), F.lit("read").alias("label"),
+                 F.col("rows").alias("rows")),
+        F.struct(F.lit("total").alias("category"), F.lit("accepted").alias("label"),
+                 F.col("_accepted").alias("rows")),
+        F.struct(F.lit("total").alias("category"), F.lit("rejected").alias("label"),
+                 (F.col("rows") - F.col("_accepted")).alias("rows")))
+    reason = F.array(F.struct(F.lit("reason").alias("category"), F.col("label").alias("label"),
+                              F.col("rows").alias("rows")))
+    rows = (F.when(F.col("_total") == 1, totals)
+            .when(F.col("label").isNotNull(), reason)
+            .otherwise(F.array()))
+    return counts.select(F.explode(rows).alias("r")).select("r.category", "r.label", "r.rows")

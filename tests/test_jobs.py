@@ -198,3 +198,13 @@ def test_state_as_of_bounds(spark):
     assert [r["address"] for r in half_open.collect()] == ["a2"]
     late = state_as_of(spark, folder, day="2026-01-01", today="2025-01-01", key="A")
     assert late.count() == 0
+
+
+def test_reject_report_on_empty_and_small_feeds(spark):
+    from dimforge.plans.intake import report_from_tagged
+    empty = P.with_reject_reason(P.cleaned_feed(spark.createDataFrame([], FEED_SCHEMA)))
+    got = sorted(tuple(r) for r in report_from_tagged(empty).collect())
+    assert got == [("total", "accepted", 0), ("total", "read", 0), ("total", "rejected", 0)]
+    tagged = P.with_reject_reason(P.cleaned_feed(feed(spark, LOAD_1)))
+    got = sorted(tuple(r) for r in report_from_tagged(tagged).collect())
+    assert got == [("total", "accepted", 6), ("total", "read", 6), ("total", "rejected", 0)]
