@@ -7,7 +7,9 @@ except the report, which adds one small grouped count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import itertools
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import parse_ymd, valid_email
@@ -77,30 +79,35 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_from_tagged(tagged)
 
 
+def reason_lists(reasons=P.REASONS) -> list[str]:
+    """Every reason list a row can carry: the non-empty subsets of the rules, each
+    in rule order, comma-joined."""
+    return [",".join(c) for k in range(1, len(reasons) + 1)
+            for c in itertools.combinations(reasons, k)]
+
+
 def report_from_tagged(tagged: DataFrame) -> DataFrame:
     """Report rows ``(category, label, rows)`` from a frame tagged with reasons.
 
-    One scan: a rollup counts rows per reason list (NULL = accepted) and in
-    total; the grand total also exists for an empty feed. The few resulting
-    rows (at most one per reason combination, plus two) become the report
-    through a window over that small result.
+    One scan and one global aggregate (combined on each task): it counts all
+    rows, accepted rows and the rows of each possible reason list, and always
+    yields one row, so the three totals exist even for an empty feed. Reason
+    lists no row carries are left out.
     """
-    counts = tagged.rollup(F.col(P.REJECT_REASON).alias("label")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), F.grouping_id().alias("_total"))
-    everything = Window.partitionBy()
-    accepted = F.coalesce(F.max(F.when((F.col("_total") == 0) & F.col("label").isNull(),
-                                       F.col("rows"))).over(everything), F.lit(0)).cast("bigint")
-    counts = counts.withColumn("_accepted", accepted)
-    totals = F.array(
+    reason = F.col(P.REJECT_REASON)
+    lists = reason_lists()
+    counts = tagged.agg(
+        F.count(F.lit(1)).alias("read"), F.count_if(reason.isNull()).alias("accepted"),
+        *[F.count_if(reason == F.lit(label)).alias(f"r{i}") for i, label in enumerate(lists)])
+    entries = [
         F.struct(F.lit("total").alias("category"), F.lit("read").alias("label"),
-                 F.col("rows").alias("rows")),
+                 F.col("read").cast("bigint").alias("rows")),
         F.struct(F.lit("total").alias("category"), F.lit("accepted").alias("label"),
-                 F.col("_accepted").alias("rows")),
+                 F.col("accepted").cast("bigint").alias("rows")),
         F.struct(F.lit("total").alias("category"), F.lit("rejected").alias("label"),
-                 (F.col("rows") - F.col("_accepted")).alias("rows")))
-    reason = F.array(F.struct(F.lit("reason").alias("category"), F.col("label").alias("label"),
-                              F.col("rows").alias("rows")))
-    rows = (F.when(F.col("_total") == 1, totals)
-            .when(F.col("label").isNotNull(), reason)
-            .otherwise(F.array()))
-    return counts.select(F.explode(rows).alias("r")).select("r.category", "r.label", "r.rows")
+                 (F.col("read") - F.col("accepted")).cast("bigint").alias("rows")),
+        *[F.struct(F.lit("reason").alias("category"), F.lit(label).alias("label"),
+                   F.col(f"r{i}").cast("bigint").alias("rows")) for i, label in enumerate(lists)],
+    ]
+    out = counts.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+    return out.where((F.col("category") == "total") | (F.col("rows") > 0))
