@@ -27,7 +27,7 @@ from dimforge.sources.tables import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segments and pairs remembered by one worker; a full memory is emptied.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 class Pieces:
@@ -52,7 +52,7 @@ class Pieces:
         cut = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.score)
         self.segments = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if cut else r"(?s).+")
         self.known: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.merges: dict[int, tuple | None] = {}
         plain = {i: self.text[i].replace(SPACE, " ").encode() for i in ids if i not in special}
         plain |= {i: bytes([b]) for b, i in self.bytes.items()} | {self.unknown: " ⁇ ".encode()}
@@ -77,11 +77,13 @@ class Pieces:
 
     def fit(self, a: int, b: int) -> bool:
         """Whether the text of two tokens is encoded as just these: no merge ever crosses their border."""
-        if (a, b) not in self.pairs:
+        key = a << 32 | b
+        fits = self.pairs.get(key)
+        if fits is None:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            self.pairs[a, b] = self._fit(a, b)
-        return self.pairs[a, b]
+            fits = self.pairs[key] = self._fit(a, b)
+        return fits
 
     def _fit(self, a: int, b: int) -> bool:
         before, after = self.history(a), self.history(b)
