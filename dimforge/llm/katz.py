@@ -138,7 +138,7 @@ class KatzModel:
         words = counts.withColumn("log_p", F.log10(_discounted(factors) / total))
 
         frequent = words.where(F.col("count") >= _least(numbers, FREQUENT)).toArrow().sort_by("key")
-        key, count, log_p = (frequent[c].to_numpy() for c in ("key", "count", "log_p"))
+        key, count, log_p = (frequent[c].to_numpy().astype(t) for c, t in (("key", np.int64), ("count", np.int64), ("log_p", float)))
         inside = np.flatnonzero(count >= _least(numbers, VOCABULARY))
         number = np.full(len(key), -1)
         number[inside] = np.arange(len(inside))
@@ -166,7 +166,8 @@ class KatzModel:
     def _histories(self, pairs: DataFrame, factors: list[float], number: np.ndarray, followed: np.ndarray, log_p: np.ndarray) -> DataFrame:
         """``before``, ``total`` and ``weight`` of each word of the vocabulary and of the start: its count and log backoff weight."""
         number[-1] = _START
-        self._vocabulary = self.spark.createDataFrame(pa.table({"word": np.arange(len(log_p)), "log_p": pa.array(log_p, pa.float64())}))
+        self._vocabulary = self.spark.createDataFrame(
+            list(enumerate(map(float, log_p))), "word long, log_p double")
         seen = pairs.join(F.broadcast(self._vocabulary), F.col("key").bitwiseAND((1 << _BITS) - 1) == F.col("word")).groupBy(
             F.shiftright("key", _BITS).alias("before")).agg(
             F.sum(_discounted(factors)).alias("kept"), F.sum(F.pow(F.lit(10.0), "log_p")).alias("lower")).toArrow()
@@ -211,7 +212,7 @@ def _scored(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcas
         value[before >= 0] += weight[before[before >= 0]]
         at, frequent = _find(often, pair)
         value[frequent] += gains[at[frequent]]
-        add = lambda values, where=slice(None): np.bincount(doc[where], values, len(sizes))
+        add = lambda values, where=slice(None): np.bincount(doc[where], values, len(sizes)).astype(float)
         row = batch["row"].to_numpy()
         rare = [~known, (pair >= 0) & ~frequent]
         keys = [row * -1 - (1 << 62), *(x[r] for x, r in zip((found, pair), rare))]
