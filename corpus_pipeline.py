@@ -20,7 +20,7 @@ from dimforge.llm.near_duplicates import drop_near_duplicates
 from dimforge.llm.quality_rules import assess_quality
 from dimforge.llm.source_mix import mix_sources
 from dimforge.llm.staging import stage
-from dimforge.llm.token_pieces import decode, default_model, encode
+from dimforge.llm.token_pieces import default_model, encode_and_decode
 from dimforge.sources.tables import read_table
 
 #: The name of the column in which a stage finds an operator's verdict; documents have none of this name.
@@ -51,10 +51,10 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
-    encoded = docs.select("doc_id", "lang", "source", "text", encode(F.col("text"), default_model()).alias("token_ids"))
-    return encoded.withColumn("decoded", decode(F.col("token_ids"), default_model())).select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("round_trip"))
+    coded = docs.withColumn(VERDICT, encode_and_decode(F.col("text"), default_model()))
+    return coded.select(
+        "doc_id", "lang", "source", F.col(f"{VERDICT}.ids").alias("token_ids"), F.size(f"{VERDICT}.ids").alias("n_tokens"),
+        F.col(f"{VERDICT}.decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [

@@ -158,6 +158,17 @@ def _model(path: str) -> bytes:
         return file.read()
 
 
+def _ids(pieces: Pieces, texts: pa.Array) -> pa.ListArray:
+    found = [pieces.encode(t.as_py()) for t in texts]
+    ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+def _texts(pieces: Pieces, rows: pa.ListArray) -> pa.Array:
+    ends, ids = rows.offsets.to_numpy(), rows.values.to_numpy(zero_copy_only=False)
+    return pa.array([pieces.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+
+
 def encode(text: Column, model_path: str) -> Column:
     """The token ids of a text, as the sentencepiece library gives them without begin and end ids.
 
@@ -168,10 +179,7 @@ def encode(text: Column, model_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        pieces = _pieces(model)
-        found = [pieces.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int64)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return _ids(_pieces(model), texts)
 
     return ids_of(text)
 
@@ -182,13 +190,23 @@ def decode(ids: Column, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
-        pieces, ends = _pieces(model), rows.offsets.to_numpy()
-        ids = rows.values.to_numpy(zero_copy_only=False)
-        return pa.array([pieces.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+        return _texts(_pieces(model), rows)
 
     return text_of(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def encode_and_decode(text: Column, model_path: str) -> Column:
+    """A struct of ``ids`` as from ``encode`` and ``decoded`` as from ``decode``, made by one worker with one vocabulary in memory."""
+    model = _model(model_path)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(_pieces(model), texts)
+        return pa.StructArray.from_arrays([ids, _texts(_pieces(model), ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def default_model() -> str:
     """The model file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
@@ -196,9 +214,8 @@ def default_model() -> str:
 
 def document_tokens(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    model_path = model_path or default_model()
-    encoded = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text"), model_path).alias("ids"))
-    return encoded.select("doc_id", "ids", decode(F.col("ids"), model_path).alias("decoded")).select(
+    coded = encode_and_decode(F.col("text"), model_path or default_model())
+    return read_table(spark, folder, "documents").select("doc_id", coded.alias("coded")).select("doc_id", "coded.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -8,7 +8,7 @@ import random
 import sentencepiece
 from pyspark.sql import functions as F
 
-from dimforge.llm.token_pieces import MODEL_FILE, Pieces, decode, encode
+from dimforge.llm.token_pieces import MODEL_FILE, Pieces, decode, encode, encode_and_decode
 from dimforge.sources.tables import read_table
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
@@ -37,6 +37,8 @@ def test_columns_match_library(spark, small):
         spark.createDataFrame([(None,), ("",), (None,)], "text string"))
     got = docs.select("text", encode(F.col("text"), PATH).alias("ids")).select("*", decode(F.col("ids"), PATH).alias("back")).collect()
     assert len(got) > 3
+    both = docs.select(encode_and_decode(F.col("text"), PATH).alias("c")).select("c.*").collect()
+    assert [tuple(r) for r in both] == [(r["ids"], r["back"]) for r in got]
     for row in got:
         assert row["ids"] == LIBRARY.encode(row["text"] or "")
         assert row["back"] == LIBRARY.decode(row["ids"])
