@@ -196,7 +196,9 @@ def history_versions(visits: DataFrame) -> DataFrame:
     key's next visit date (NULL for the latest). A NULL key fails the query."""
     values = mart_values(visits).withColumn(
         KEY, required(F.col(KEY), "accepted visit without insurance_number"))
-    versions = next_start(dated_versions(values), [KEY], "visit_date")
+    # The key comes first, so that the check on it also sees undated rows.
+    dated = values.where(F.when(F.col(KEY).isNull(), F.lit(False)).otherwise(F.col("visit_date").isNotNull()))
+    versions = next_start(dated_versions(dated), [KEY], "visit_date")
     return versions.select(
         version_key(F.col(KEY), F.col("visit_date")).alias("id"),
         entity_key(F.col(KEY)).alias("patient_id"),
