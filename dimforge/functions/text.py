@@ -75,9 +75,19 @@ def parse_ymd(cleaned: Column | str) -> Column:
     return F.when(shaped, c.try_cast("date"))
 
 
+#: Small Greek letters with an iota below and their capitals.
+IOTA_BELOW = {chr(x): chr(x + 8) for x in range(0x1F80, 0x1FB0) if not x & 8} | {chr(x): chr(x + 9) for x in (0x1FB3, 0x1FC3, 0x1FF3)}
+
+
 def fold_key(c: Column | str) -> Column:
-    """Remove every whitespace character and upper-case the rest."""
-    return F.upper(F.regexp_replace(_col(c), WHITESPACE_CLASS, ""))
+    """Remove every whitespace character and upper-case the rest, one character for one.
+
+    ``upper`` turns a few characters into several ('ß' into 'SS'). These stay as they
+    are, but for Greek letters with an iota below, which have a capital of their own.
+    """
+    bare = F.translate(F.regexp_replace(_col(c), WHITESPACE_CLASS, ""), "".join(IOTA_BELOW), "".join(IOTA_BELOW.values()))
+    single = F.transform(F.split(bare, ""), lambda x: F.when(F.length(F.upper(x)) == 1, F.upper(x)).otherwise(x))
+    return F.when(F.length(F.upper(bare)) == F.length(bare), F.upper(bare)).otherwise(F.array_join(single, ""))
 
 
 def code_point_length(c: Column | str) -> Column:

@@ -27,12 +27,13 @@ def next_later_start(df: DataFrame, partition: str, start: str, name: str = "val
 
     Unlike :func:`next_start`, rows sharing a start value get the same result,
     and a row with a NULL start gets NULL and is never a successor. Computed as
-    the minimum over a frame beginning after the current start value.
+    the minimum over the greater values, read in descending order, so that the
+    frame only grows from row to row.
     """
     tmp = "_start_days"
     out = df.withColumn(tmp, F.unix_date(F.col(start)))
-    w = (Window.partitionBy(partition).orderBy(F.col(tmp).asc_nulls_last())
-         .rangeBetween(1, Window.unboundedFollowing))
+    w = (Window.partitionBy(partition).orderBy(F.col(tmp).desc_nulls_last())
+         .rangeBetween(Window.unboundedPreceding, -1))
     nxt = F.min(F.col(tmp)).over(w)
     return (out.withColumn(name, F.when(F.col(tmp).isNotNull(), F.date_from_unix_date(nxt)))
             .drop(tmp))

@@ -52,8 +52,8 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), clean(c).alias("value"))
                       for c in P.FEED_COLUMNS])
     long = feed.select(F.explode(pairs).alias("p")).select("p.*")
-    return long.groupBy("column_name").agg(
-        distinct_estimate(F.col("value")).alias("approx_distinct"))
+    estimates = long.groupBy("column_name").agg(distinct_estimate(F.col("value")).alias("approx_distinct"))
+    return P.feed_column_names(spark).join(estimates, "column_name", "left").fillna(0, ["approx_distinct"])
 
 
 def approx_frequent_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,7 +81,9 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count("value").cast("bigint").alias("distinct_values"),
         F.min(code_point_length("value")).cast("int").alias("min_length"),
         F.max(code_point_length("value")).cast("int").alias("max_length"))
-    return per_col
+    # An empty feed has its columns too.
+    return P.feed_column_names(spark).join(per_col, "column_name", "left").fillna(
+        0, ["nulls", "blanks", "distinct_values"])
 
 
 def repeated_feed_rows(spark: SparkSession, folder: str) -> DataFrame:

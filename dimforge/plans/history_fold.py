@@ -6,18 +6,25 @@ Versions added by earlier folds remember the feed row that supplied their
 values, so a later batch holding a higher feed row for the same version
 replaces them; versions stored before any fold keep their values. The result
 therefore does not depend on how the feed is cut into batches or files.
+
+The file-by-file load never rewrites the history. It appends the files' versions
+and commits each file by one small record; readers combine the stored history
+with the versions of the committed files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.functions.keys import entity_key, required, version_key
+from dimforge.functions.keys import entity_key, version_key
 from dimforge.operators.intervals import next_later_start
 from dimforge.plans import patients as P
 from dimforge.session import run_folder
-from dimforge.sources.snapshots import SnapshotTable, path_exists
+from dimforge.sources.snapshots import create_record
 from dimforge.sources.tables import read_table
 
 SOURCE_ROW = "_source_row"
@@ -33,10 +40,12 @@ def start_state(history: DataFrame) -> DataFrame:
 def new_versions(feed: DataFrame) -> DataFrame:
     """One candidate version per key and visit date of a feed batch, from its highest
     feed row. A NULL key among accepted rows fails the query."""
-    values = P.mart_values(P.accepted_visits(feed)).withColumn(
-        P.KEY, required(F.col(P.KEY), "accepted visit without insurance_number"))
-    days = P.dated_versions(values)
-    return days.select(
+    return versions_of(P.dated_values(P.accepted_visits(feed)))
+
+
+def versions_of(values: DataFrame) -> DataFrame:
+    """One candidate version per key and visit date of dated visit values."""
+    return P.dated_versions(values).select(
         version_key(F.col(P.KEY), F.col("visit_date")).alias("id"),
         entity_key(F.col(P.KEY)).alias("patient_id"),
         "full_name", "address", "telecom", "marital_status", "nationality",
@@ -62,54 +71,41 @@ def fold_versions(state: DataFrame, incoming: DataFrame) -> DataFrame:
                           for c in P.HISTORY_COLUMNS], SOURCE_ROW)
 
 
-def file_groups(feed: DataFrame, files_per_commit: int) -> DataFrame:
-    """``(feed_file, grp)``: files in order of first arrival, then name, cut into groups."""
-    per_file = feed.groupBy("feed_file").agg(F.min("received_at").alias("first_at"))
-    order = Window.orderBy("first_at", "feed_file")
-    return per_file.select("feed_file", F.floor((F.row_number().over(order) - 1)
-                                                / F.lit(files_per_commit)).alias("grp"))
+def committed_files(spark: SparkSession, log: str) -> DataFrame:
+    """``part`` and ``feed_file`` of every file that the load in the folder ``log`` has committed."""
+    return spark.read.schema("part STRING, feed_file STRING").json(f"{log}/files")
 
 
-def fold_files(spark: SparkSession, feed: DataFrame, history: SnapshotTable, done_path: str,
-               files_per_commit: int) -> int:
-    """Fold the feed into ``history`` a group of files at a time; returns groups applied.
+def add_files(spark: SparkSession, feed: DataFrame, log: str) -> int:
+    """Commit each file of ``feed`` that the load in the folder ``log`` lacks; returns their number.
 
-    After each group the history is committed and the group's files are
-    recorded as done; a restart skips done files, so none is applied twice.
+    The versions of all these files are written first, by one distributed job. Then
+    the files are committed one by one, in order of first arrival and name. A file's
+    record makes its versions part of the history and marks it as done at once, so
+    wherever a load stops, the next one neither loses nor repeats a file. Only file
+    names pass through the session.
     """
-    done = _done_files(spark, done_path)
-    pending = feed.join(done, "feed_file", "left_anti") if done is not None else feed
-    groups = file_groups(pending, files_per_commit).checkpoint()
-    count = groups.agg(F.max("grp").alias("g")).first()["g"]
-    applied = 0
-    for g in range(0 if count is None else int(count) + 1):
-        files = groups.where(F.col("grp") == g).select("feed_file")
-        batch = pending.join(F.broadcast(files), "feed_file", "left_semi")
-        history.write(fold_versions(history.read(), new_versions(batch)))
-        files.withColumn("group", F.lit(g)).write.mode("append").parquet(done_path)
-        applied += 1
-    return applied
-
-
-def _done_files(spark: SparkSession, done_path: str) -> DataFrame | None:
-    if not path_exists(spark, done_path):
-        return None
-    return spark.read.parquet(done_path).select("feed_file").distinct()
-
-
-# Commit granularity of the registered load: the feed's files are folded in this
-# many ordered groups (each group commits the history and records its files).
-DEFAULT_COMMITS = 8
-
-
-def incremental_history_load(spark: SparkSession, folder: str, files_per_commit: int | None = None) -> DataFrame:
-    """The stored history after folding in the feed file by file (in groups of files)."""
-    root = run_folder(spark, "incremental_history_load")
-    feed = read_table(spark, folder, "visit_feed")
-    if files_per_commit is None:
-        files = feed.select("feed_file").distinct().count()
-        files_per_commit = max(1, -(-files // DEFAULT_COMMITS))
-    history = SnapshotTable(spark, f"{root}/patient_history")
-    history.write(start_state(read_table(spark, folder, "patient_history")))
-    fold_files(spark, feed, history, f"{root}/done_files", files_per_commit)
-    return history.read().select(*P.HISTORY_COLUMNS)
+    create_record(spark, f"{log}/files/begin", "")
+    pending = feed.join(committed_files(spark, log), "feed_file", "left_anti")
+    part = uuid.uuid4().hex
+    visits = P.accepted_visits(pending, ("feed_row", "feed_file"))
+    P.dated_values(visits, ("feed_file",)).withColumn("part", F.lit(part)).write.mode("append").parquet(f"{log}/versions")
+    order = pending.groupBy("feed_file").agg(F.min("received_at").alias("first_at")).orderBy("first_at", "feed_file")
+    count = 0
+    for row in order.select("feed_file").toLocalIterator():
+        create_record(spark, f"{log}/files/{part}-{count}", json.dumps({"part": part, "feed_file": row["feed_file"]}))
+        count += 1
+    return count
+
+
+def loaded_history(spark: SparkSession, stored: DataFrame, log: str) -> DataFrame:
+    """The history ``stored`` with the versions of all files committed in ``log``, every validity end derived anew."""
+    added = spark.read.parquet(f"{log}/versions").join(committed_files(spark, log), ["part", "feed_file"], "left_semi")
+    return fold_versions(start_state(stored), versions_of(added.drop("part", "feed_file"))).select(*P.HISTORY_COLUMNS)
+
+
+def incremental_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history after adding the feed file by file."""
+    log = run_folder(spark, "incremental_history_load")
+    add_files(spark, read_table(spark, folder, "visit_feed"), log)
+    return loaded_history(spark, read_table(spark, folder, "patient_history"), log)

@@ -8,7 +8,7 @@ the key's next visit date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.json import json_object
@@ -83,6 +83,11 @@ def with_reject_reason(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn(REJECT_REASON, reason_list(reject_rules(cleaned)))
 
 
+def feed_column_names(spark: SparkSession) -> DataFrame:
+    """``column_name``: one row for each feed column."""
+    return spark.range(1).select(F.explode(F.array(*map(F.lit, FEED_COLUMNS))).alias("column_name"))
+
+
 def split_feed(feed: DataFrame, keep: tuple[str, ...] = ("feed_row",)) -> tuple[DataFrame, DataFrame]:
     """Clean and validate a feed; returns (accepted, rejected-with-reason)."""
     return split_by_reason(with_reject_reason(cleaned_feed(feed, keep)), REJECT_REASON)
@@ -105,10 +110,10 @@ def telecom() -> F.Column:
     return json_object(phone=F.col("phone_number"), email=F.col("email"))
 
 
-def mart_values(visits: DataFrame) -> DataFrame:
-    """Per accepted visit: key, visit date, load position and the mart attributes."""
+def mart_values(visits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per accepted visit: key, visit date, load position, the mart attributes and the columns ``keep``."""
     return visits.select(
-        F.col(KEY), F.col("visit_date"), F.col("feed_row"),
+        *keep, F.col(KEY), F.col("visit_date"), F.col("feed_row"),
         full_name().alias("full_name"),
         parse_ymd(F.col("birth_date")).alias("birth_date"),
         F.col("gender"), F.col("address"), telecom().alias("telecom"),
@@ -154,6 +159,14 @@ def dated_versions(values: DataFrame) -> DataFrame:
         "_order_row", "feed_row")
 
 
+def dated_values(visits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`mart_values` of the dated visits. A NULL key fails the query, also that of an undated visit."""
+    values = mart_values(visits, keep).withColumn(
+        KEY, required(F.col(KEY), "accepted visit without insurance_number"))
+    # The key comes first, so that the check on it also sees undated rows.
+    return values.where(F.when(F.col(KEY).isNull(), F.lit(False)).otherwise(F.col("visit_date").isNotNull()))
+
+
 def visit_days(visits: DataFrame) -> DataFrame:
     """Accepted visits reduced to one row per key and visit date (undated visits
     form one row per key with a NULL date), from the highest feed_row, with
@@ -194,11 +207,7 @@ def history_from_days(days: DataFrame) -> DataFrame:
 def history_versions(visits: DataFrame) -> DataFrame:
     """The Type 2 history mart: one version per key and visit date, valid until the
     key's next visit date (NULL for the latest). A NULL key fails the query."""
-    values = mart_values(visits).withColumn(
-        KEY, required(F.col(KEY), "accepted visit without insurance_number"))
-    # The key comes first, so that the check on it also sees undated rows.
-    dated = values.where(F.when(F.col(KEY).isNull(), F.lit(False)).otherwise(F.col("visit_date").isNotNull()))
-    versions = next_start(dated_versions(dated), [KEY], "visit_date")
+    versions = next_start(dated_versions(dated_values(visits)), [KEY], "visit_date")
     return versions.select(
         version_key(F.col(KEY), F.col("visit_date")).alias("id"),
         entity_key(F.col(KEY)).alias("patient_id"),

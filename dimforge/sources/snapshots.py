@@ -25,6 +25,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def create_record(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all; an existing one stays as it is."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    # Readers pass over names that begin with an underscore.
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    out = fs.create(draft)
+    out.write(text.encode("utf-8"))
+    out.close()
+    if not fs.rename(draft, target):
+        raise OSError(f"could not create {path}")
+
+
 class SnapshotTable:
     """A table stored as ``<root>/v=<n>-<tag>`` folders plus a ``<root>/_commits`` log."""
 

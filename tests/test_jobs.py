@@ -137,11 +137,10 @@ def test_repeated_load_changes_nothing(spark):
     assert (current_of(wh), history_of(wh)) == (cur, hist)
 
 
-def test_dense_ids_over_several_ranges(spark, monkeypatch):
-    monkeypatch.setattr(surrogate, "MIN_WIDTH", 7)
+def test_dense_ids_over_several_ranges(spark):
     rows = [(i * 3 + (i % 5),) for i in range(200)]
     df = spark.createDataFrame(rows, "k BIGINT")
-    got = [(r["k"], r["id"]) for r in surrogate.dense_ids(df, "k").orderBy("k").collect()]
+    got = [(r["k"], r["id"]) for r in surrogate.dense_ids(df, "k", width=7).orderBy("k").collect()]
     assert got == [(k, i + 1) for i, (k,) in enumerate(sorted(rows))]
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from dimforge.plans.history_fold import incremental_history_load
 from dimforge.plans.intake import split_feed_sides
 from dimforge.plans.marts import history_projection, insert_ignore
 from dimforge.sources.tables import read_table
+from dimforge.streaming.feed_stream import stream_history_upsert
 
 
-@pytest.mark.parametrize("query", [history_projection, insert_ignore])
+@pytest.mark.parametrize("query", [history_projection, insert_ignore, incremental_history_load, stream_history_upsert])
 def test_undated_visit_without_key_fails(spark, small, tmp_path, query):
     feed = read_table(spark, small, "visit_feed")
     good = split_feed_sides(spark, small)[0].select(F.min("feed_row")).first()[0]

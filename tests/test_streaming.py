@@ -107,25 +107,40 @@ def test_history_fold_equals_folding_at_once(spark, small, staged):
     S.fold_stream_into(history, S.feed_stream(spark, folder, max_files_per_trigger=1),
                        f"{root}/checkpoint")
     streamed = history.read().select(*marts.P.HISTORY_COLUMNS)
-    at_once = history_fold.incremental_history_load(spark, small, files_per_commit=10 ** 9)
+    at_once = history_fold.incremental_history_load(spark, small)
     same_rows(streamed, at_once)
 
 
-def test_incremental_load_restart(spark, small):
+def test_incremental_load_resumes_wherever_it_stopped(spark, small, tmp_path, monkeypatch):
     feed = read_table(spark, small, "visit_feed")
-    root = tempfile.mkdtemp(prefix="incremental-")
-    history = SnapshotTable(spark, f"{root}/history")
-    history.write(history_fold.start_state(read_table(spark, small, "patient_history")))
     files = [r["feed_file"] for r in feed.groupBy("feed_file").agg(F.min("received_at").alias("t"))
-             .orderBy("t", "feed_file").collect()]
-    first = feed.where(F.col("feed_file").isin(files[: len(files) // 2]))
-    history_fold.fold_files(spark, first, history, f"{root}/done", files_per_commit=40)
-    applied = history_fold.fold_files(spark, feed, history, f"{root}/done", files_per_commit=40)
-    assert applied >= 1
-    done = spark.read.parquet(f"{root}/done")
-    assert done.count() == done.select("feed_file").distinct().count() == len(files)
-    at_once = history_fold.incremental_history_load(spark, small, files_per_commit=10 ** 9)
-    same_rows(history.read().select(*marts.P.HISTORY_COLUMNS), at_once)
+             .orderBy("t", "feed_file").limit(12).collect()]
+    feed, log, left = feed.where(F.col("feed_file").isin(files)), str(tmp_path / "log"), []
+    create = history_fold.create_record
+
+    def stopping(spark, path, text):
+        if text and not left:
+            raise OSError("made-up failure")
+        if text:
+            left.pop()
+        create(spark, path, text)
+
+    stored = read_table(spark, small, "patient_history")
+    monkeypatch.setattr(history_fold, "create_record", stopping)
+    for done, commits in ((0, 0), (5, 5), (6, 1)):
+        left[:] = [None] * commits
+        with pytest.raises(OSError):
+            history_fold.add_files(spark, feed, log)
+        committed = [r["feed_file"] for r in history_fold.committed_files(spark, log).collect()]
+        assert sorted(committed) == sorted(files[:done])
+        so_far = feed.where(F.col("feed_file").isin(files[:done]))
+        same_rows(history_fold.loaded_history(spark, stored, log), history_fold.fold_versions(
+            history_fold.start_state(stored), history_fold.new_versions(so_far)).select(*marts.P.HISTORY_COLUMNS))
+    monkeypatch.setattr(history_fold, "create_record", create)
+    assert history_fold.add_files(spark, feed, log) == 6
+    assert history_fold.add_files(spark, feed, log) == 0
+    same_rows(history_fold.loaded_history(spark, stored, log), history_fold.fold_versions(
+        history_fold.start_state(stored), history_fold.new_versions(feed)).select(*marts.P.HISTORY_COLUMNS))
 
 
 def test_counts_independent_of_batches(spark, small, staged):
