@@ -4,8 +4,7 @@ The alternating large-star / small-star rounds of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014), shrink every component to a
 star around its smallest node in O(log^2 n) rounds. Each round is two grouped
 minimums and two joins; no node's neighbour list is ever collected, so a hub
-with millions of edges is aggregated on the map side and its join is split by
-adaptive skew handling. Each round's edges are checkpointed to the shared
+with millions of edges is aggregated on the map side; its join runs in one task. Each round's edges are checkpointed to the shared
 checkpoint folder, which cuts the lineage and survives the loss of executors.
 """
 
