@@ -1,8 +1,9 @@
-"""Command line: list the queries, or run one over a folder of Parquet tables.
+"""Command line: list the queries, run one over a folder of Parquet tables, or load CSV files into a warehouse.
 
     python -m dimforge list
     python -m dimforge run current_projection /data/tables --show 20
     python -m dimforge run merge_history /data/tables --out /data/out/history
+    python -m dimforge load /data/intake /data/warehouse
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import argparse
 
 from dimforge.catalog import QUERIES
+from dimforge.plans.csv_intake import load_csv_folder
 from dimforge.session import local_session
 
 
@@ -22,6 +24,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables", help="folder holding <table>.parquet files")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result to this Parquet folder instead")
+    load = sub.add_parser("load", help="load a folder of CSV files into a lasting warehouse")
+    load.add_argument("files", help="folder holding headed CSV files")
+    load.add_argument("warehouse", help="folder of the warehouse, created by the first load")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(QUERIES):
@@ -29,6 +34,12 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:28s} {doc[0] if doc else ''}")
         return
     spark = local_session()
+    if args.command == "load":
+        ingested, loaded = load_csv_folder(spark, args.files, args.warehouse)
+        print(f"{ingested.read} rows read, {ingested.inserted} accepted, {ingested.rejected} rejected")
+        for table, rows in loaded.rows_after.items():
+            print(f"{table}: {rows} rows, net change {loaded.net_change(table):+d}")
+        return
     df = QUERIES[args.name](spark, args.tables)
     if args.out:
         df.write.mode("error").parquet(args.out)

@@ -3,9 +3,11 @@
 The alternating large-star / small-star rounds of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014), shrink every component to a
 star around its smallest node in O(log^2 n) rounds. Each round is two grouped
-minimums and two joins; no node's neighbour list is ever collected, so a hub
-with millions of edges is aggregated on the map side; its join runs in one task. Each round's edges are checkpointed to the shared
-checkpoint folder, which cuts the lineage and survives the loss of executors.
+minimums and two joins; no node's neighbour list is ever collected. A hub with
+millions of edges is aggregated on the map side, and as the minimums are
+checkpointed before they are joined, adaptive execution can split its join over
+several tasks. Each round's edges are checkpointed to the shared checkpoint
+folder, which cuts the lineage and survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -30,17 +32,20 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 
 def large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's smallest neighbourhood member."""
+    """Connect every larger neighbour of a node to the node's smallest neighbourhood member.
+
+    ``edges`` are read twice, so they should be stored or checkpointed.
+    """
     n = _both_ways(edges)
-    m = n.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = n.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return _canonical(n.where(F.col("v") > F.col("u")).join(m, "u").select(
         F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
+    """Connect a node and its smaller neighbours to the smallest of them; ``edges`` as for :func:`large_star`."""
     # edges are canonical: a > b, so b is a smaller neighbour of a
-    m = edges.groupBy("a").agg(F.min("b").alias("m"))
+    m = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
     out = edges.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
         m.select(F.col("a"), F.col("m").alias("b")))
     return _canonical(out)
@@ -62,7 +67,7 @@ def component_of(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     current = _canonical(edges).checkpoint()
     seen = _fingerprint(current)
     for _ in range(MAX_ROUNDS):
-        nxt = small_star(large_star(current)).checkpoint()
+        nxt = small_star(large_star(current).checkpoint()).checkpoint()
         fp = _fingerprint(nxt)
         current = nxt
         if fp == seen:

@@ -103,7 +103,8 @@ def point_blocks(day: Column, levels: int) -> Column:
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, key: str, point_day: str,
-                  start: str, end: str, origin: str, horizon: str) -> DataFrame:
+                  start: str, end: str, origin: str, horizon: str,
+                  first_by: str | None = None) -> DataFrame:
     """Pair each point with every interval of the same key that contains it.
 
     ``points`` has ``key`` and the DATE ``point_day``; ``intervals`` has ``key``,
@@ -114,6 +115,11 @@ def interval_join(points: DataFrame, intervals: DataFrame, key: str, point_day:
     open intervals do, exactly as on ``horizon`` itself (every closed interval
     ends by then), so such points are joined as if on ``horizon``. The result
     holds all point columns and all interval columns (which must not clash).
+
+    With ``first_by``, a column of ``intervals``, each point (a distinct row) that
+    some interval contains comes once, with the least ``first_by`` of these intervals.
+    Only the least value of each block takes part in the join, so a point meets
+    one row per level at most, however many intervals overlap.
     """
     base = F.to_date(F.lit(origin))
     span = (_dt.date.fromisoformat(horizon) - _dt.date.fromisoformat(origin)).days + 2
@@ -137,4 +143,8 @@ def interval_join(points: DataFrame, intervals: DataFrame, key: str, point_day:
     pt = pt.select(*points.columns, F.col("_blk.level").alias("_lvl"),
                    F.col("_blk.block").alias("_blk"))
 
-    return pt.join(iv, [key, "_lvl", "_blk"], "inner").drop("_lvl", "_blk")
+    block = [key, "_lvl", "_blk"]
+    if first_by is None:
+        return pt.join(iv, block, "inner").drop("_lvl", "_blk")
+    firsts = iv.groupBy(*block).agg(F.min(first_by).alias(first_by))
+    return pt.join(firsts, block).groupBy(*points.columns).agg(F.min(first_by).alias(first_by))

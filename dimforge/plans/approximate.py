@@ -9,6 +9,7 @@ from dimforge.functions.text import clean
 from dimforge.operators.approx import frequent_items
 from dimforge.operators.components import component_of
 from dimforge.plans import patients as P
+from dimforge.session import shared_root
 from dimforge.sources.tables import read_table
 
 # Distinct counts use theta sketches (k minimum values) with 2^14 nominal
@@ -89,15 +90,18 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Keys linked by shared (case-folded) emails, grouped into connected clusters.
 
     Each email links its keys to the smallest of them (a star), so an email
-    shared by many keys adds one edge per key, never one per pair.
+    shared by many keys adds one edge per key, never one per pair. Aggregates are
+    checkpointed before they are joined, so that the joins of a widely shared email
+    and of a giant cluster can be split.
     """
+    shared_root(spark)
     a = _accepted(spark, folder).where(F.col(P.KEY).isNotNull())
-    pairs = a.select(F.col(P.KEY).alias("node"), ascii_lower(F.col("email")).alias("email")).distinct()
-    hub = pairs.groupBy("email").agg(F.min("node").alias("hub"))
+    pairs = a.select(F.col(P.KEY).alias("node"), ascii_lower(F.col("email")).alias("email")).distinct().checkpoint()
+    hub = pairs.groupBy("email").agg(F.min("node").alias("hub")).checkpoint()
     edges = pairs.join(hub, "email").where(F.col("node") != F.col("hub")).select(
         F.col("node").alias("a"), F.col("hub").alias("b"))
     nodes = pairs.select("node").distinct()
-    comp = component_of(edges, nodes)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
+    comp = component_of(edges, nodes).checkpoint()
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size")).checkpoint()
     return comp.join(sizes, "component").select(
         F.col("node").alias(P.KEY), F.col("component").alias("cluster_id"), "cluster_size")

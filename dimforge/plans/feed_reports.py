@@ -87,9 +87,13 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of feed rows whose 20 cleaned values are equal (NULL equals NULL)."""
+    """Groups of feed rows whose 20 cleaned values are equal (NULL equals NULL).
+
+    Rows are compared by a SHA-256 digest of all their values, so only digests are shuffled, not texts.
+    """
     cleaned = P.cleaned_feed(_feed(spark, folder), ("feed_row", "feed_file"))
-    groups = cleaned.groupBy(*P.FEED_COLUMNS).agg(
+    values = F.sha2(F.to_json(F.array(*P.FEED_COLUMNS)), 256)
+    groups = cleaned.groupBy(values.alias("digest"), P.KEY, "last_visit_date").agg(
         F.min("feed_row").alias("first_feed_row"), F.max("feed_row").alias("last_feed_row"),
         F.count(F.lit(1)).alias("copies"), F.count_distinct("feed_file").alias("files"))
     return groups.where(F.col("copies") > 1).select(

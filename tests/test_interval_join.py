@@ -31,3 +31,22 @@ def test_interval_join_equals_brute_force(spark):
     want = sorted((pid, iid) for key, pid, d in points for k2, iid, a, b in intervals
                   if key == k2 and a <= d and (b is None or d < b))
     assert got == want
+
+
+def test_first_interval_equals_brute_force_on_overlaps_and_a_hot_key(spark):
+    rng = random.Random(11)
+    base = dt.date(2021, 1, 1)
+    day = lambda n: base + dt.timedelta(days=n)
+    # Most intervals and points belong to one key, whose intervals overlap widely.
+    keys = ["hot"] * 8 + ["cold", "rare"]
+    intervals = []
+    for i in range(120):
+        a = rng.randint(0, 200)
+        intervals.append((rng.choice(keys), i, day(a), None if rng.random() < 0.2 else day(a + rng.randint(0, 150))))
+    points = sorted({(rng.choice(keys), day(rng.randint(-20, 400))) for _ in range(300)})
+    got = {(r["key"], r["d"]): r["iid"] for r in interval_join(
+        spark.createDataFrame(points, "key STRING, d DATE"),
+        spark.createDataFrame(intervals, "key STRING, iid INT, s DATE, e DATE"),
+        "key", "d", "s", "e", day(0).isoformat(), day(350).isoformat(), first_by="iid").collect()}
+    held = {(k, d): [i for k2, i, a, b in intervals if k == k2 and a <= d and (b is None or d < b)] for k, d in points}
+    assert got == {point: min(ids) for point, ids in held.items() if ids}

@@ -207,3 +207,97 @@ def test_reject_report_on_empty_and_small_feeds(spark):
     tagged = P.with_reject_reason(P.cleaned_feed(feed(spark, LOAD_1)))
     got = sorted(tuple(r) for r in report_from_tagged(tagged).collect())
     assert got == [("total", "accepted", 6), ("total", "read", 6), ("total", "rejected", 0)]
+
+
+def test_ingest_types_ids_audit_times_and_quarantine(spark):
+    wh = jobs.Warehouse(spark, tempfile.mkdtemp(prefix="ingest-"))
+    jobs.setup(wh)
+    no_address = list(feed_row(7, "F", "07-01", "  ", "male"))
+    rows = feed(spark, LOAD_1).unionByName(spark.createDataFrame([tuple(no_address)], FEED_SCHEMA))
+    report = jobs.ingest(rows, wh, RUN_AT)
+    assert (report.read, report.inserted, report.rejected) == (7, 6, 1)
+    raw = wh.table(jobs.RAW).read()
+    assert dict(raw.dtypes)["birth_date"] == dict(raw.dtypes)["last_visit_date"] == "date"
+    stored = raw.select("id", "insurance_number", "address", F.unix_seconds("created_at"), F.unix_seconds("updated_at"))
+    now = int(RUN_AT.timestamp())
+    assert sorted(tuple(r) for r in stored.collect()) == [
+        (i, key, address, now, now) for i, (key, _, address, _) in enumerate(LOAD_1, 1)]
+    refused = wh.table(jobs.QUARANTINE).read().select("feed_row", "insurance_number", "address", "_reject_reason")
+    assert [tuple(r) for r in refused.collect()] == [(7, "F", None, "missing_address")]
+
+
+def test_ingest_job_numbers_accepted_rows_of_the_feed(spark, small):
+    accepted = P.accepted_visits(spark.read.parquet(f"{small}/visit_feed.parquet")).select("feed_row", P.KEY).collect()
+    got = jobs.ingest_job(spark, small).select("id", P.KEY).collect()
+    keys = [r[1] for r in sorted(accepted, key=lambda r: r[0])]
+    assert sorted((tuple(r) for r in got), key=lambda r: r[0]) == list(enumerate(keys, 1))
+
+
+def test_schema_setup_keeps_stored_tables_and_creates_the_missing(spark, small):
+    stored = {t: spark.read.parquet(f"{small}/{t}.parquet").count() for t in (jobs.CURRENT, jobs.HISTORY, jobs.CONTROL)}
+    got = {r["table_name"]: (r["created"], r["rows"]) for r in jobs.schema_setup(spark, small).collect()}
+    assert got == {jobs.RAW: (True, 0), jobs.QUARANTINE: (True, 0), **{t: (False, n) for t, n in stored.items()}}
+
+
+def test_control_update_switches_one_table_only(spark, small):
+    before = {r["table_name"]: r.asDict() for r in spark.read.parquet(f"{small}/load_control.parquet").collect()}
+    for strategy in CTL.STRATEGIES:
+        after = {r["table_name"]: r.asDict() for r in CTL.control_update(spark, small, CTL.HISTORY, strategy).collect()}
+        assert after[CTL.HISTORY]["strategy"] == strategy
+        assert after[CTL.HISTORY]["updated_at"] > before[CTL.HISTORY]["updated_at"]
+        assert {t: r for t, r in after.items() if t != CTL.HISTORY} == {t: r for t, r in before.items() if t != CTL.HISTORY}
+    with pytest.raises(ValueError, match="strategy must be one of"):
+        CTL.control_update(spark, small, CTL.HISTORY, "append")
+    with pytest.raises(ValueError, match="no control row"):
+        CTL.control_update(spark, small, "no_such_table", CTL.MERGE)
+
+
+def test_split_writes_the_accepted_rows_too(spark, small):
+    from dimforge.plans.intake import split_feed_sides
+    accepted, rejected = split_feed_sides(spark, small)
+    feed_rows = spark.read.parquet(f"{small}/visit_feed.parquet").select("feed_row").collect()
+    a, r = ([x[0] for x in side.select("feed_row").collect()] for side in (accepted, rejected))
+    assert a and r and sorted(a + r) == sorted(x[0] for x in feed_rows)
+    assert P.with_reject_reason(accepted.drop(P.REJECT_REASON)).where(F.col(P.REJECT_REASON).isNotNull()).count() == 0
+
+
+def test_failed_checks_are_described(spark, small):
+    from dimforge.plans import quality
+    failed = {r["check_id"] for r in quality.dq_suite(spark, small).where("not passed").collect()}
+    described = {r["check_id"]: r["violation"] for r in quality.dq_failures(spark, small).collect()}
+    stored = {c["check_id"]: c for c in spark.read.parquet(f"{small}/quality_checks.parquet").collect()}
+    assert failed and set(described) == failed < set(stored)
+    for check_id, text in described.items():
+        assert stored[check_id]["column_name"] in text
+
+
+def write_csv(folder, name, load, end="\n"):
+    with open(f"{folder}/{name}", "w", newline="") as f:
+        f.write(",".join(FEED_COLUMNS) + end)
+        for i, row in enumerate(load, 1):
+            f.write(",".join(f'"{v}"' if v else "" for v in feed_row(i, *row)[3:]) + end)
+
+
+def test_loads_of_plain_csv_folders_build_on_each_other(spark, caplog):
+    from dimforge.plans.csv_intake import load_csv_folder
+    root = tempfile.mkdtemp(prefix="lasting-")
+    folders = [tempfile.mkdtemp(prefix="csv-") for _ in range(2)]
+    # The deliveries are split over files with different line ends; 010 comes before 9.
+    write_csv(folders[0], "010.csv", LOAD_1[:3], "\r\n")
+    write_csv(folders[0], "9.csv", LOAD_1[3:])
+    write_csv(folders[1], "next.csv", LOAD_2)
+    ingested, loaded = load_csv_folder(spark, folders[0], root)
+    assert (ingested.read, ingested.rejected, loaded.rows_after[jobs.HISTORY]) == (6, 0, 6)
+    wh = jobs.Warehouse(spark, root)
+    assert [r[0] for r in wh.table(jobs.RAW).read().orderBy("id").select("address").collect()] == [r[2] for r in LOAD_1]
+    _, loaded = load_csv_folder(spark, folders[1], root)
+    assert loaded.rows_before[jobs.HISTORY] == 6
+    merged = run_two_loads(spark, CTL.MERGE, CTL.MERGE)
+    wh = jobs.Warehouse(spark, root)
+    assert (current_of(wh), history_of(wh)) == (current_of(merged), history_of(merged))
+
+    control = wh.table(jobs.CONTROL)
+    control.write(CTL.updated(control.read(), CTL.CURRENT, CTL.TRUNCATE_INSERT, RUN_AT))
+    with caplog.at_level("WARNING"):
+        load_csv_folder(spark, folders[1], root)
+    assert "erases the 9 stored versions" in caplog.text

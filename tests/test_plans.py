@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from dimforge.plans import history_reports, intake, marts, quality
+from dimforge.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -12,9 +15,10 @@ def plan_of(df) -> str:
 
 
 def test_marts_run_without_python(spark, small):
-    for df in (marts.current_projection(spark, small), marts.history_projection(spark, small),
-               marts.merge_current(spark, small), marts.merge_history(spark, small),
-               quality.dq_suite(spark, small)):
+    current, history = (read_table(spark, small, t) for t in ("patient_current", "patient_history"))
+    new_current, new_history = marts.current_projection(spark, small), marts.history_projection(spark, small)
+    for df in (new_current, new_history, marts.merge_into_current(current, new_current),
+               marts.merge_into_history(history, new_history), quality.dq_suite(spark, small)):
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -50,7 +54,9 @@ def test_narrow_queries_read_only_needed_columns(spark, small):
 
 
 def test_as_of_join_pairs_on_blocks_not_on_keys_alone(spark, small):
-    plan = plan_of(history_reports.as_of_visit_join(spark, small))
+    history = read_table(spark, small, "patient_history")
+    days = history.select(F.col("patient_id").alias("pid"), F.col("valid_from").alias("visit_date")).distinct()
+    plan = plan_of(history_reports.versions_on_days(days, history))
     joins = re.findall(r"(?:SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
     assert any("_lvl" in j and "_blk" in j for j in joins)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
