@@ -268,7 +268,8 @@ def test_failed_checks_are_described(spark, small):
     stored = {c["check_id"]: c for c in spark.read.parquet(f"{small}/quality_checks.parquet").collect()}
     assert failed and set(described) == failed < set(stored)
     for check_id, text in described.items():
-        assert stored[check_id]["column_name"] in text
+        # An unknown check has no predicate; it is named instead.
+        assert stored[check_id]["column_name"] in text or text.startswith("unknown check")
 
 
 def write_csv(folder, name, load, end="\n"):
@@ -290,6 +291,9 @@ def test_loads_of_plain_csv_folders_build_on_each_other(spark, caplog):
     assert (ingested.read, ingested.rejected, loaded.rows_after[jobs.HISTORY]) == (6, 0, 6)
     wh = jobs.Warehouse(spark, root)
     assert [r[0] for r in wh.table(jobs.RAW).read().orderBy("id").select("address").collect()] == [r[2] for r in LOAD_1]
+    control = wh.table(jobs.CONTROL)
+    for table in (CTL.CURRENT, CTL.HISTORY):
+        control.write(CTL.updated(control.read(), table, CTL.MERGE, RUN_AT))
     _, loaded = load_csv_folder(spark, folders[1], root)
     assert loaded.rows_before[jobs.HISTORY] == 6
     merged = run_two_loads(spark, CTL.MERGE, CTL.MERGE)
