@@ -2,7 +2,8 @@
 
 Menus, footers and notices stand on a large share of one site's pages, while a
 sentence that several sites quote does not. For every site and line, the pages
-that hold the line are counted and divided by the site's pages.
+that hold the line are counted and divided by the site's pages. Near-duplicates
+count as one page: what they share is their text, not boilerplate.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.near_duplicates import group_duplicates
 from dimforge.llm.staging import stage
 from dimforge.llm.words import WORD
 from dimforge.sources.tables import read_table
 
 MAX_SHARE = 0.05
 MIN_PAGES = 5
+#: Pages that share this much of their five-word shingles are near-duplicates.
+SIMILAR_PERCENT = 80
 
 
 def _key(line: Column) -> Column:
@@ -24,34 +28,38 @@ def _key(line: Column) -> Column:
 
 
 def site_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", max_share: float = MAX_SHARE,
-                     min_pages: int = MIN_PAGES) -> DataFrame:
+                     min_pages: int = MIN_PAGES, id: str = "doc_id") -> DataFrame:
     """``site`` and ``lines``, the hashes of its lines found on more than ``max_share`` of its pages and on ``min_pages`` at least.
 
-    A page counts once for a line, however often it repeats it, and exact copies of a
-    page count as one page, so that a much-copied page isn't taken for boilerplate.
+    A page counts once for a line, however often it repeats it. The copies and near-duplicates
+    of a page on one site count as one page with the lines of all, both for a line and for the
+    site, so that a much-copied page isn't taken for boilerplate. Rows without an ``id`` are
+    grouped with exact copies only.
     The list of a site holds at most the mean number of lines of its pages divided by ``max_share``,
     whatever the number of pages.
     """
+    groups = group_duplicates(docs.select(id, text), id, text, SIMILAR_PERCENT).where((F.col("n_shingles") > 0) & F.col(id).isNotNull())
     lines = F.array_distinct(F.transform(F.split(F.col(text), "\n", -1), _key))
-    pages = docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), lines.alias("lines")).groupBy(
-        "site", "page").agg(F.first("lines").alias("lines"))
-    found = pages.select("site", F.explode("lines").alias("line")).where("line is not null")
+    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(site).alias("site"), F.xxhash64(text).alias("copy"), lines.alias("lines"))
+    grouped = rows.join(groups.select(F.col(id).alias("id"), F.col("component_id").alias("group")).distinct(), "id", "left")
+    pages = stage(grouped.select("site", F.coalesce("group", "copy").alias("page"), "lines"), "boilerplate-pages")
+    found = pages.select("site", "page", F.explode("lines").alias("line")).where("line is not null").distinct()
     counted = found.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
-    sites = pages.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
+    sites = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
     often = counted.alias("c").join(sites.alias("s"), F.col("c.site").eqNullSafe(F.col("s.site"))).where(
         F.col("pages") > F.col("site_pages") * max_share)
     return often.groupBy("c.site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
 def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", out: str = "boilerplate",
-                       max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+                       max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, id: str = "doc_id") -> DataFrame:
     """Every row of ``docs`` with its site's boilerplate lines taken out of ``text``.
 
     The struct column ``out`` holds ``n_lines`` and ``n_dropped``. NULL texts stay
     NULL with no lines; pages without a site form a site of their own. A page may lose all its lines and is then an empty
     text. An input column named ``out`` is replaced, all others are kept.
     """
-    listed = stage(site_boilerplate(docs, text, site, max_share, min_pages), "boilerplate-lines")
+    listed = stage(site_boilerplate(docs, text, site, max_share, min_pages, id), "boilerplate-lines")
     rows = docs.select(F.struct("*").alias("row"), F.split(F.col(text), "\n", -1).alias("parts"), F.col(site).alias("site"))
     joined = rows.alias("r").join(listed.alias("l"), F.col("r.site").eqNullSafe(F.col("l.site")), "left")
     stays = F.filter("parts", lambda line: ~F.coalesce(F.array_contains("lines", _key(line)), F.lit(False)))

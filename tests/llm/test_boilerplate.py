@@ -22,6 +22,15 @@ def test_drops_lines_by_share_of_site(spark):
     assert got[301]["text"] == "" and got[302]["text"] == ""
 
 
+def test_near_copies_count_as_one_page(spark):
+    """Made-up pages: near copies of one text, each with a line of its own, among others that share a menu."""
+    story = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(6)]
+    rows = [(i, "\n".join(["Menu", *story, f"copy number {i}"]), "a", None) for i in range(30)]
+    rows += [(100 + i, f"Menu\n{' '.join(f'p{i}x{k}' for k in range(30))}", "a", None) for i in range(30)]
+    got = {r["doc_id"]: r["text"] for r in remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: text.removeprefix("Menu\n") for i, text, *_ in rows}
+
+
 def test_odd_tables(spark):
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
     clash = spark.createDataFrame([(1, "a", "b", "c")], "doc_id long, text string, source string, boilerplate string")
