@@ -1,7 +1,7 @@
 """Removing lines that a site repeats on many of its pages.
 
-Menus, footers and notices stand on a large share of one site's pages, while a
-sentence that several sites quote does not. For every site and line, the pages
+Menus, headers, footers and notices stand on many of one site's pages, if only on those
+of one section or language, while a sentence that several sites quote does not. For every site and line, the pages
 that hold the line are counted and divided by the site's pages. Near-duplicates
 count as one page: what they share is their text, not boilerplate.
 """
@@ -16,7 +16,7 @@ from dimforge.llm.staging import stage
 from dimforge.llm.words import WORD
 from dimforge.sources.tables import read_table
 
-MAX_SHARE = 0.05
+MAX_SHARE = 0.01
 MIN_PAGES = 5
 #: Pages that share this much of their five-word shingles are near-duplicates.
 SIMILAR_PERCENT = 80

@@ -31,6 +31,14 @@ def test_near_copies_count_as_one_page(spark):
     assert got == {i: text.removeprefix("Menu\n") for i, text, *_ in rows}
 
 
+def test_headers_and_footers_of_a_part_of_a_site(spark):
+    """Made-up pages in 50 sections, each with its own first and last line; a quoted sentence stands on four pages."""
+    own = lambda i: " ".join(f"p{i}x{k}" for k in range(30)) + ("\nquoted" if i < 4 else "")
+    rows = [(i, f"Section {i % 50}\n{own(i)}\nFooter {i % 50}", "a", None) for i in range(1000)]
+    got = {r["doc_id"]: r["text"] for r in remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: own(i) for i in range(1000)}
+
+
 def test_odd_tables(spark):
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
     clash = spark.createDataFrame([(1, "a", "b", "c")], "doc_id long, text string, source string, boilerplate string")
