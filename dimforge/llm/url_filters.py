@@ -9,6 +9,8 @@ so pages are judged where they are read, without a join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,24 +33,36 @@ class Rule(NamedTuple):
     verdict: str
 
 
-def _mask(h: Column, shift: int) -> Column:
-    return F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(0xFFFFFFFF))
+def _places(h: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    """The bits of each key in a filter. Every level mixes the hashes anew, so keys that share all bits in one part in the next."""
+    h = h + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
+    h ^= h >> np.uint64(31)
+    low, high = h & np.uint64(0xFFFFFFFF), h >> np.uint64(32)
+    return ((low + np.uint64(i) * high) % np.uint64(size) for i in range(HASHES))
+
+
+def _set_bits(batches: Iterator[pa.RecordBatch], level: int, size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = np.unique(np.concatenate(list(_places(batch["h"].to_numpy().view(np.uint64), level, size))))
+        words, first = np.unique(bits // np.uint64(64), return_index=True)
+        values = np.bitwise_or.reduceat(np.uint64(1) << bits % np.uint64(64), first) if len(bits) else bits
+        yield pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "bits": pa.array(values.view(np.int64))})
 
 
 def _bits(keys: DataFrame, level: int, size: int) -> np.ndarray:
     """A filter of ``size`` bits of the column ``h``, as 64-bit words."""
-    places = F.array(*((_mask(F.col("h"), 0) + F.lit(level * HASHES + i) * _mask(F.col("h"), 32)) % size for i in range(HASHES)))
-    set_ = keys.select(F.explode(places).alias("bit")).groupBy((F.col("bit") / 64).cast("long").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
+    set_ = keys.select("h").mapInArrow(partial(_set_bits, level=level, size=size), "word long, bits long").groupBy("word").agg(
+        F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(size // 64, np.int64)
     words[set_["word"].to_numpy()] = set_["bits"].to_numpy()
     return words.view(np.uint64)
 
 
 def _accepts(bits: np.ndarray, level: int, h: np.ndarray) -> np.ndarray:
-    low, high, found = h & np.uint64(0xFFFFFFFF), h >> np.uint64(32), np.ones(len(h), bool)
-    for i in range(HASHES):
-        bit = (low + np.uint64(level * HASHES + i) * high) % np.uint64(len(bits) * 64)
+    found = np.ones(len(h), bool)
+    for bit in _places(h, level, len(bits) * 64):
         found &= (bits[bit // np.uint64(64)] >> (bit % np.uint64(64))) & np.uint64(1) == 1
     return found
 
@@ -78,14 +92,14 @@ def _test(df: DataFrame, test) -> Column:
 def build_cascade(universe: DataFrame, listed: DataFrame) -> list[np.ndarray] | None:
     """Filters that tell the keys of ``listed`` from all others of ``universe`` (one string column ``key`` each).
 
-    None if a filter would exceed ``MAX_FILTER_BYTES``. NULL keys are never listed.
+    None if a filter would exceed ``MAX_FILTER_BYTES``, or if a listed key and another have one hash, which no filter tells apart. NULL keys are never listed.
     """
     keys = universe.where("key is not null").distinct().join(listed.distinct().withColumn("listed", F.lit(True)), "key", "left")
     hashed = stage(keys.select(F.xxhash64("key").alias("h"), F.col("listed").isNotNull().alias("listed")), "url-keys")
     inside, outside, levels = hashed.where("listed").select("h"), hashed.where("not listed").select("h"), []
     while (n := inside.count()):
         if len(levels) == MAX_LEVELS:
-            raise RuntimeError("two keys have one hash")
+            return None
         size = -(-n * BITS_PER_KEY // 64) * 64
         if size // 8 > MAX_FILTER_BYTES:
             return None

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import xxhash
+
 from dimforge.llm import url_filters
-from dimforge.llm.url_filters import Rule, judge_urls
+from dimforge.llm.url_filters import Rule, build_cascade, judge_urls
 
 RULES = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("com", "/de/", "block")]
 
@@ -27,6 +29,19 @@ def test_exact_verdicts(spark, monkeypatch):
     assert [r["judged"] for r in judge_urls(pages(spark), RULES, listed).orderBy("page_id").collect()] == got
 
 
+def test_tells_apart_hosts_with_similar_hashes(spark, monkeypatch):
+    """Both halves of the hashes of these hosts agree in their last six bits."""
+    ends = lambda host: xxhash.xxh64_intdigest(host, 42) & (63 << 32 | 63)
+    alike = [h for h in (f"host{i}.net" for i in range(40_000)) if ends(h) == ends("host0.net")]
+    urls = spark.createDataFrame([(f"http://{h}/",) for h in alike], "url string")
+    listed = spark.createDataFrame([("host0.net",)], "key string")
+    blocked = lambda: [r["url"] for r in judge_urls(urls, [], listed).where("judged.verdict = 'block'").collect()]
+    assert len(alike) > 1 and build_cascade(spark.createDataFrame([(h,) for h in alike], "key string"), listed)
+    assert blocked() == ["http://host0.net/"]
+    monkeypatch.setattr(url_filters, "MAX_LEVELS", 0)
+    assert blocked() == ["http://host0.net/"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "key string")
     assert judge_urls(pages(spark).limit(0), RULES, none).count() == 0
