@@ -25,6 +25,8 @@ from dimforge.sources.tables import read_table
 
 #: The name of the column in which a stage finds an operator's verdict; documents have none of this name.
 VERDICT = "stage_verdict"
+#: Documents that share this much of their five-word shingles are near-duplicates.
+SIMILAR_PERCENT = 80
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, similar_percent=SIMILAR_PERCENT)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -177,8 +177,8 @@ def group_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", si
     at least. ``component_id`` is the smallest id that links reach, and ``kept`` marks the
     document with that id. Texts without words are linked with nothing. Rows with
     one id are one document with several texts. Rows without an id take no part:
-    their ``component_id`` is NULL and they are kept. A pair at the limit fails to meet in
-    any band with a chance of about one in 100,000; more similar pairs are surer.
+    their ``component_id`` is NULL and they are kept. A pair at a limit of 85% fails to meet in
+    any band with a chance of about one in 100,000, at 80% of one in 7,000; more similar pairs are surer.
     """
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = stage(source.mapInArrow(_sketched, "id long, n long, digest binary, registers binary"), "duplicate-sketches")

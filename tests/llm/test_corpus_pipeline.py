@@ -24,3 +24,10 @@ def test_odd_and_empty_documents(spark):
         docs = spark.createDataFrame(data, schema)
         for _, function in corpus_pipeline.STAGES:
             assert function(spark, docs, "").count() <= 2 * len(data)
+
+
+def test_near_copies_from_80_percent_on_are_dropped(spark):
+    """Made-up words: 176 of 216 shingles are shared, then 166 of 226."""
+    text = lambda changed: " ".join(f"new{changed}x{i}" if i % 20 == 10 and i < 20 * changed else f"word{i}" for i in range(200))
+    docs = lambda changed: spark.createDataFrame([(1, text(0)), (2, text(changed))], "doc_id long, text string")
+    assert [corpus_pipeline.near_dedup(spark, docs(k), "").count() for k in (4, 6)] == [1, 2]
