@@ -40,6 +40,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_CHARACTERS_COMPARED = 300
 MIN_WORDS_COMPARED = 100
+#: A language with fewer long enough texts has no reference, so that none consists mostly of the text compared with it.
+MIN_REFERENCE_TEXTS = 10
 MAX_CLASS_DISTANCE = 0.22
 MAX_WORD_DISTANCE = 0.25
 
@@ -115,9 +117,8 @@ def _word_shares(tokens: Column, language: Column) -> Column:
 
 def describe(docs: DataFrame, text: str, lang: str, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every row as ``row``, its reference language, and its measures as ``m``."""
-    known = F.when(F.col(lang).isin(list(FUNCTION_WORDS)), F.col(lang))
     rows = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                       F.coalesce(known, F.lit(OTHER_LANGUAGE)).alias("language"))
+                       F.coalesce(F.col(lang), F.lit(OTHER_LANGUAGE)).alias("language"))
     t, w = F.col("text"), F.col("words")
     return rows.withColumn("words", words(t)).select("row", "language", F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.regexp_replace(t, SPACE, "")).cast("long").alias("word_chars"),
@@ -129,15 +130,17 @@ def describe(docs: DataFrame, text: str, lang: str, keep: list[str]) -> DataFram
 def language_references(described: DataFrame) -> DataFrame:
     """The average histograms of each language over all documents that pass the base rules and are long enough.
 
-    One row for each language of ``FUNCTION_WORDS`` and one for all others, so the
-    result is safe to broadcast. Shares are summed as whole millionths, which
-    makes the averages independent of the order of the rows.
+    Character classes count from a number of characters on, as some languages hardly part their
+    words by spaces. One row for each language; a histogram is NULL if too few texts make it up. Shares are
+    summed as whole millionths, which makes the averages independent of the order of the rows.
     """
     means = {}
-    for name, bins in (("class_shares", CLASSES), ("word_shares", 1 + max(map(len, FUNCTION_WORDS.values())))):
-        means[name] = F.array(*(F.sum(F.round(F.get(f"m.{name}", F.lit(i)) * MILLION).cast("long")) for i in range(bins)))
-    return described.where(~_base_failed() & (F.col("m.n_words") >= MIN_WORDS_COMPARED)).groupBy("language").agg(
-        *(_shares(F.filter(v, lambda x: x.isNotNull())).alias(f"reference_{k}") for k, v in means.items()))
+    for name, bins, long in (("class_shares", CLASSES, F.col("m.n_chars") >= MIN_CHARACTERS_COMPARED),
+                             ("word_shares", 1 + max(map(len, FUNCTION_WORDS.values())), F.col("m.n_words") >= MIN_WORDS_COMPARED)):
+        sums = F.array(*(F.sum(F.when(long, F.round(F.get(f"m.{name}", F.lit(i)) * MILLION).cast("long"))) for i in range(bins)))
+        means[name] = F.when(F.count_if(long) >= MIN_REFERENCE_TEXTS, _shares(F.filter(sums, lambda x: x.isNotNull())))
+    return described.where(~_base_failed()).groupBy("language").agg(
+        *(v.alias(f"reference_{k}") for k, v in means.items())).where("reference_class_shares is not null or reference_word_shares is not null")
 
 
 def _base_failed() -> Column:
@@ -152,9 +155,9 @@ def assess_quality(docs: DataFrame, text: str = "text", lang: str = "lang", out:
 
     ``out.kept`` is false if ``out.base_failed`` (too few words, or too many of them
     in repeated windows) or if a distance exceeds its limit. A NULL or empty text has
-    no words and fails. A NULL or unlisted language is compared with the average of
-    all such documents, by character classes only. Where no document can serve as a
-    reference, and for texts below the minimum lengths, distances are NULL and
+    no words and fails. Languages without a list of
+    function words are compared by character classes only, and so are texts of no language,
+    with each other. Where too few documents can serve as a reference, and for texts below the minimum lengths, distances are NULL and
     reject nothing. Repeated rows get equal results. ``keep`` names the input
     columns to return (default: all); one named ``out`` is replaced. The measures are
     stored once with these columns, so texts are read and measured a single time.

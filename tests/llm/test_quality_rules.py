@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -58,3 +59,15 @@ def test_rejects_junk_and_keeps_prose(spark, small):
                                     "doc_id long, text string, lang string")
     both = read_table(spark, small, "documents").select("doc_id", "text", "lang").union(symbols)
     assert not assess_quality(both, out="rules").where("doc_id = -1").first()["rules"]["kept"]
+
+
+def test_languages_without_spaces_have_their_own_reference(spark):
+    """Made-up texts: many in Cyrillic words, some in long runs of Chinese characters, few of a third language."""
+    rng = random.Random(5)
+    run = lambda first, n: "".join(chr(first + rng.randrange(32)) for _ in range(n))
+    spaced = lambda: " ".join(f"{run(0x410, 1)}{run(0x430, 5)} " + " ".join(run(0x430, 6) for _ in range(8)) + "," for _ in range(20))
+    unspaced = lambda: " ".join(run(0x4E00, 60) for _ in range(12))
+    rows = [(i, spaced(), "ru") for i in range(200)] + [(1000 + i, unspaced(), "zh") for i in range(20)]
+    rows += [(2000, unspaced(), "ja"), (3000, " ".join(f"{run(0x4E00, 3)}***&&&" for _ in range(80)), "zh")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in assess_quality(docs).where("not quality.kept").collect()] == [3000]
