@@ -11,20 +11,22 @@ of entries the number of distinct words, which decide the first two filters:
 - E: a document with a smaller id has the same text.
 
 A shard numbers its own words first, so that a word reaches the dictionary once for each shard
-that has it, however frequent it is. Identical texts meet as digests that are combined on every
-task before the shuffle.
+that has it, however frequent it is. The dictionary knows words by 64-bit hashes. Identical
+texts meet as digests that are combined on every task before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import permutations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ DISTINCT_PERCENT = 50
 CAPITALS_PERCENT = 3
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 MARKUP = b"#$%&*|"
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 32 << 20
 
 FILTER_AUDIT_SQL = r"""
 WITH texts AS (
@@ -82,7 +84,7 @@ FROM judged GROUP BY part, filter_order, step
 """
 
 _DOCS = pa.struct([("id", pa.int64()), ("part", pa.string()), ("digest", pa.binary()), ("capitals", pa.bool_()), ("markup", pa.bool_())])
-_SHARD = "docs array<struct<id:long,part:string,digest:binary,capitals:boolean,markup:boolean>>, starts binary, words binary, counts binary"
+_SHARD = "docs array<struct<id:long,part:string,digest:binary,capitals:boolean,markup:boolean>>, starts binary, words binary, counts binary, vocabulary binary"
 
 
 def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -106,42 +108,65 @@ def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pydict({
             "docs": pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
             "starts": [starts.tobytes()], "words": [np.concatenate(rows).tobytes()], "counts": [np.concatenate(found).tobytes()],
-            "vocabulary": pa.array([list(numbers)], pa.list_(pa.binary()))})
+            "vocabulary": [np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers)).tobytes()]})
 
 
-def _renumbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [np.asarray(n.values)[np.frombuffer(w.as_py(), np.int32)].tobytes() if n.is_valid else b""
-                 for w, n in zip(batch["words"], batch["numbers"])]
-        yield batch.select(["docs", "starts"]).append_column("words", pa.array(words, pa.binary())).append_column("counts", batch["counts"])
+        for shard, words in zip(batch["shard"].to_pylist(), batch["vocabulary"]):
+            words = np.frombuffer(words.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "word": words, "shard": np.full(len(words), shard), "place": np.arange(len(words), dtype=np.int32)})
 
 
-def term_matrix(docs: DataFrame) -> DataFrame:
-    """The documents (``id``, ``part``, ``text``) as shards of a sparse matrix with a row for each document and a column for each word.
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the words of one task; rows come sorted by word, and no other task has these words."""
+    number, last = (TaskContext.get().partitionId() << 40) - 1, None
+    for batch in batches:
+        word = batch["word"].to_numpy()
+        if len(word):
+            numbers = number + np.cumsum(np.append(word[0] != last, word[1:] != word[:-1]))
+            number, last = numbers[-1], word[-1]
+            yield pa.RecordBatch.from_arrays([batch["shard"], batch["place"], pa.array(numbers)], ["shard", "place", "number"])
+
+
+class Shard(NamedTuple):
+    """Some rows of the matrix, each a document that ``docs`` describes.
 
-    ``docs`` describes a shard's rows; the entries of row i stand from ``starts[i]`` to ``starts[i + 1]``
-    in ``words`` (64-bit numbers that mean the same word in every shard) and ``counts`` (32 bits).
+    The entries of row i stand from ``starts[i]`` to ``starts[i + 1]`` in ``words``, numbers that
+    mean the same word in every shard, and ``counts``, how often the text has each word.
     """
-    shards = stage(docs.mapInArrow(partial(_shards, most=SHARD_BYTES), f"{_SHARD}, vocabulary array<binary>").withColumn(
+
+    docs: pa.StructArray
+    starts: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+
+def over_term_matrix(docs: DataFrame, use: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
+    """What ``use`` makes of every shard of the documents' (``id``, ``part``, ``text``) sparse matrix of word counts.
+
+    It has a row for each document and a column for each word. ``use`` runs where the shard is put together.
+    """
+    def assembled(shard: pa.Table, numbers: pa.Table) -> pa.Table:
+        entries = {name: np.frombuffer(shard[name][0].as_buffer(), kind) for name, kind in
+                   (("starts", np.int64), ("words", np.int32), ("counts", np.int32))}
+        number = np.empty(len(numbers), np.int64)
+        number[numbers["place"].to_numpy()] = numbers["number"].to_numpy()
+        return use(Shard(shard["docs"].combine_chunks().values, entries["starts"], number[entries["words"]], entries["counts"]))
+
+    shards = stage(docs.mapInArrow(partial(_shards, most=SHARD_BYTES), _SHARD).withColumn(
         "shard", F.monotonically_increasing_id()), "word-shards")
-    words = shards.select("shard", F.posexplode("vocabulary").alias("place", "word"))
-    dictionary = stage(words.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "word-numbers")
-    in_order = F.array_sort(F.collect_list(F.struct("place", "number")))
-    numbers = words.join(dictionary, "word").groupBy("shard").agg(F.transform(in_order, lambda w: w["number"]).alias("numbers"))
-    return shards.join(numbers, "shard", "left").select(
-        "docs", "starts", "words", "counts", "numbers").mapInArrow(_renumbered, _SHARD)
+    words = shards.select("shard", "vocabulary").mapInArrow(_vocabularies, "word long, shard long, place int")
+    numbers = words.repartition("word").sortWithinPartitions("word").mapInArrow(_numbered, "shard long, place int, number long")
+    return shards.drop("vocabulary").groupBy("shard").cogroup(numbers.groupBy("shard")).applyInArrow(assembled, schema)
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measured(shard: Shard) -> pa.Table:
     """Each document with its row's sum and number of entries."""
-    for batch in batches:
-        for docs, starts, counts in zip(batch["docs"], batch["starts"], batch["counts"]):
-            start = np.frombuffer(starts.as_py(), np.int64)
-            sums = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_py(), np.int32), dtype=np.int64)])
-            rows = docs.values
-            yield pa.RecordBatch.from_arrays(
-                [*rows.flatten(), pa.array(np.diff(sums[start])), pa.array(np.diff(start))],
-                [*(f.name for f in _DOCS), "n_words", "n_distinct"])
+    sums = np.concatenate([[0], np.cumsum(shard.counts, dtype=np.int64)])[shard.starts]
+    return pa.Table.from_arrays([*shard.docs.flatten(), pa.array(np.diff(sums)), pa.array(np.diff(shard.starts))],
+                                [*(f.name for f in _DOCS), "n_words", "n_distinct"])
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:
@@ -150,8 +175,8 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     NULL texts count as empty. Rows that share an id are documents of their own, and neither
     repeats the other. A row without an id repeats nothing and is repeated by nothing.
     """
-    measured = stage(term_matrix(docs).mapInArrow(
-        _measured, "id long, part string, digest binary, capitals boolean, markup boolean, n_words long, n_distinct long"), "word-counts")
+    measured = stage(over_term_matrix(
+        docs, _measured, "id long, part string, digest binary, capitals boolean, markup boolean, n_words long, n_distinct long"), "word-counts")
     first = measured.where("id is not null").groupBy("digest").agg(F.min("id").alias("id")).withColumn("first", F.lit(True))
     rules = {"A": F.col("n_words") < LEAST_WORDS, "B": 100 * F.col("n_distinct") < DISTINCT_PERCENT * F.col("n_words"),
              "C": F.col("capitals"), "D": F.col("markup"), "E": F.col("first").isNull() & F.col("id").isNotNull()}

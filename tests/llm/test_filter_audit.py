@@ -11,7 +11,7 @@ from compare import assert_same
 from llm.tables import write_tables
 
 from dimforge.llm import filter_audit
-from dimforge.llm.filter_audit import FILTER_AUDIT_SQL, audit_filters, failed_filters, filter_interactions, term_matrix
+from dimforge.llm.filter_audit import FILTER_AUDIT_SQL, audit_filters, failed_filters, filter_interactions, over_term_matrix
 
 LONG = " ".join(f"w{i}" for i in range(200))
 # Texts made up for the test, each near the limit of some filter.
@@ -48,15 +48,15 @@ def test_repeated_and_missing_ids(spark):
 def test_matrix_counts_words_alike_in_all_shards(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(filter_audit, "SHARD_BYTES", shard_bytes)
     texts = {i: f"the w{i} the w{i // 2}" for i in range(12)}
-    docs = spark.createDataFrame([(i, "", t) for i, t in texts.items()], "id long, part string, text string")
-    seen = {}
-    for shard in term_matrix(docs.repartition(3)).collect():
-        starts, words, counts = (np.frombuffer(shard[c], t) for c, t in (("starts", np.int64), ("words", np.int64), ("counts", np.int32)))
-        for doc, a, b in zip(shard["docs"], starts, starts[1:]):
-            seen[doc["id"]] = dict(zip(words[a:b].tolist(), counts[a:b].tolist()))
-    the = set.intersection(*map(set, seen.values()))
-    assert len(the) == 1
-    for i, text in texts.items():
-        expected = Counter(text.split())
-        assert sorted(seen[i].values()) == sorted(expected.values())
-    assert len(set().union(*map(set, seen.values()))) == 13
+
+    def entries(shard):
+        row = np.repeat(np.arange(len(shard.docs)), np.diff(shard.starts))
+        return pa.table({"id": shard.docs.field("id").take(pa.array(row)), "word": shard.words, "n": shard.counts})
+
+    docs = spark.createDataFrame([(i, "", t) for i, t in texts.items()], "id long, part string, text string").repartition(3)
+    found = over_term_matrix(docs, entries, "id long, word long, n int").collect()
+    expected = Counter((i, w, n) for i, t in texts.items() for w, n in Counter(t.split()).items())
+    assert sorted((r["id"], r["n"]) for r in found) == sorted((i, n) for i, _, n in expected)
+    # Two entries have one number exactly if they are of one word.
+    together = lambda rows: sorted(sorted(i for i, w, _ in rows if w == word) for word in {w for _, w, _ in rows})
+    assert together([tuple(r) for r in found]) == together(list(expected))
