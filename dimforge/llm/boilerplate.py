@@ -40,8 +40,8 @@ def site_boilerplate(docs: DataFrame, text: str = "text", site: str = "source",
     """
     groups = group_duplicates(docs.select(id, text), id, text, SIMILAR_PERCENT).where((F.col("n_shingles") > 0) & F.col(id).isNotNull())
     lines = F.array_distinct(F.transform(F.split(F.col(text), "\n", -1), _key))
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(site).alias("site"), F.xxhash64(text).alias("copy"), lines.alias("lines"))
-    grouped = rows.join(groups.select(F.col(id).alias("id"), F.col("component_id").alias("group")).distinct(), "id", "left")
+    rows = docs.select(F.col(id).alias("id"), F.col(site).alias("site"), F.xxhash64(text).alias("copy"), lines.alias("lines"))
+    grouped = rows.join(groups.groupBy(F.col(id).alias("id")).agg(F.min("component_id").alias("group")), "id", "left")
     pages = stage(grouped.select("site", F.coalesce("group", "copy").alias("page"), "lines"), "boilerplate-pages")
     found = pages.select("site", "page", F.explode("lines").alias("line")).where("line is not null").distinct()
     counted = found.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)

@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.batches import in_pieces
 from dimforge.llm.staging import stage
 from dimforge.session import run_folder
 from dimforge.sources.tables import read_table
@@ -32,6 +33,8 @@ VOCABULARY = 1 << 14
 FREQUENT = 1 << 20
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
+#: Text that is scored at once; what a task holds grows with it.
+PIECE_BYTES = 1 << 20
 _BITS = 20
 _START = VOCABULARY  # stands before the first word; the empty word, which no text has, after the last
 
@@ -75,13 +78,13 @@ def _counted(keys: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _counted(tokens(batch["text"])[0])
+    for piece in in_pieces(batches):
+        yield _counted(tokens(piece["text"])[0])
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = words.value.pairs(*tokens(batch["text"]))[3]
+    for piece in in_pieces(batches):
+        pairs = words.value.pairs(*tokens(piece["text"]))[3]
         yield _counted(pairs[pairs >= 0])
 
 
@@ -203,7 +206,7 @@ SCORED = "row long, key long, doc struct<id:long,n_tokens:long,n_known:long,log_
 def _scored(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcast, weights: Broadcast, unknown: float) -> Iterator[pa.RecordBatch]:
     """One row a text with what frequent n-grams tell, and one for each n-gram that must be looked up."""
     common, (often, gains), weight = words.value, pairs.value, weights.value
-    for batch in batches:
+    for batch in in_pieces(batches, most=PIECE_BYTES):
         found, sizes = tokens(batch["text"])
         place, known, before, pair = common.pairs(found, sizes)
         doc = np.repeat(np.arange(len(sizes)), sizes)

@@ -3,13 +3,15 @@
 1. Every document becomes the set of its distinct five-word shingles, and the set a
    sketch: each register holds the exponentially spaced, truncated minimum of one hash
    function over the set, so similar sets agree in many registers. Documents with
-   equal sets form one class, which its smallest id stands for from here on.
+   equal sets form one class, known by a 64-bit hash of the set.
 2. Groups of registers are bands. Classes that agree in a band meet in a bucket. There
    the likelihood of all their registers together tells whether a similarity near the
    limit is plausible; other pairs end here, inside the task that compares them.
-3. The shingle sets of the remaining pairs are compared in full. First each class is
-   compared with its most similar partners, which joins most groups. Then only pairs
-   between different groups can still matter, and all of them are compared.
+3. The shingle sets of the remaining pairs are compared in full. First buckets are cut
+   into small cells, and each class is compared with its most similar partners there,
+   which joins most groups. Then only pairs between different groups can still matter.
+   All of them are compared: a large bucket becomes a grid of cells in which its rows
+   meet those outside its largest group, so that many tasks share the work.
 4. Connected components of the confirmed links give every document its group.
 """
 
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.staging import stage
+from dimforge.llm.words import WORD
 from dimforge.operators.components import component_of
 from dimforge.sources.tables import read_table
 
@@ -39,6 +42,9 @@ OFFSET = 17
 #: Standard deviations below the limit at which the estimate still sends a pair to the full comparison.
 MARGIN = 4.0
 FIRST_PARTNERS = 3
+#: Rows of a bucket that are compared with one another in the first pass, and on each side of a cell in the second.
+FIRST_CELL = 256
+CELL = 1024
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, REGISTERS, np.uint32)
@@ -78,8 +84,8 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [shingles(t.as_py()) for t in batch["text"]]
         rows = [sketch(s) if len(s) else np.zeros(REGISTERS, np.uint8) for s in sets]
         yield pa.RecordBatch.from_pydict({
-            "id": batch["id"], "n": pa.array([len(s) for s in sets], pa.int64()),
-            "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+            "row": batch["row"], "n": pa.array([len(s) for s in sets], pa.int64()),
+            "node": pa.array(np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)),
             "registers": pa.array([r.tobytes() for r in rows], pa.binary())})
 
 
@@ -100,51 +106,65 @@ def _plausible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndar
     return above * dp / p + below * dq / q - equal * (dp + dq) / (1 - p - q) > 0
 
 
+SCHEMA = pa.schema([("cell", pa.int64()), ("bucket", pa.int64()), ("side", pa.int32()), ("node", pa.int64()), ("group", pa.int64()),
+                    ("n", pa.int64()), ("registers", pa.binary())])
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that hold every cell whole; rows come sorted by cell."""
+    rest = pa.Table.from_batches([], SCHEMA)
+    for batch in batches:
+        rows = pa.concat_tables([rest, pa.Table.from_batches([batch]).cast(SCHEMA)])
+        cell = rows["cell"].to_numpy()
+        cut = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+        if cut:
+            yield rows.slice(0, cut)
+        rest = rows.slice(cut)
+    yield rest
+
+
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int, best: int | None) -> Iterator[pa.RecordBatch]:
-    """Plausible pairs of different groups that share a bucket; rows come sorted by bucket and node.
+    """Plausible pairs of different groups that share a cell, and in how many registers they agree; rows come sorted by cell and node.
 
     With ``best``, only that many of the most similar partners before a row in its
-    bucket; else all of them.
+    cell; else all of them. Rows of one side, unless it is 0, are not compared.
     """
     similar = percent / 100
     limit = similar - MARGIN * (similar * (1 - similar) / REGISTERS) ** 0.5
-    rows = pa.Table.from_batches(batches, SCHEMA)
-    if not len(rows):
-        return
-    bucket, node, size, group = (rows[c].to_numpy() for c in ("bucket", "node", "n", "group"))
-    registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-    partner = np.zeros((len(bucket), best or 0), np.int64)
-    likeness = np.full(partner.shape, -1)
-    left = np.arange(len(bucket) - 1)
-    for step in range(1, len(bucket)):
-        # Rows whose bucket reaches ``step`` places further on; ever fewer remain.
-        left = left[left + step < len(bucket)]
-        left = left[bucket[left] == bucket[left + step]]
-        if not len(left):
-            break
-        for a in np.array_split(left, len(left) // 10_000 + 1):
-            b = a + step
-            fits = (group[a] != group[b]) & (np.minimum(size[a], size[b]) * 100 >= percent * np.maximum(size[a], size[b]))
-            a, b = a[fits], b[fits]
-            same = registers[a] == registers[b]
-            # A pair counts in the first of the bands that it shares.
-            first = same[:, :BANDS * BAND].reshape(-1, BANDS, BAND).all(axis=2).argmax(axis=1) == bucket[a] >> 32
-            a, b, alike = a[first], b[first], same[first].sum(axis=1)
-            good = _plausible(registers[a], registers[b], size[a], size[b], limit)
-            a, b, alike = a[good], b[good], alike[good]
-            if best is None:
-                yield pa.RecordBatch.from_pydict({"a": pa.array(node[a]), "b": pa.array(node[b])})
-            else:
-                worst = likeness[b].argmin(axis=1)
-                better = alike > likeness[b, worst]
-                a, b, worst, alike = a[better], b[better], worst[better], alike[better]
-                partner[b, worst], likeness[b, worst] = node[a], alike
-    if best is not None:
-        b, place = np.nonzero(likeness >= 0)
-        yield pa.RecordBatch.from_pydict({"a": pa.array(partner[b, place]), "b": pa.array(node[b])})
-
-
-SCHEMA = pa.schema([("bucket", pa.int64()), ("node", pa.int64()), ("group", pa.int64()), ("n", pa.int64()), ("registers", pa.binary())])
+    for rows in _whole_cells(batches):
+        cell, bucket, side, node, group, size = (rows[c].to_numpy() for c in SCHEMA.names[:-1])
+        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        partner = np.zeros((len(cell), best or 0), np.int64)
+        likeness = np.full(partner.shape, -1)
+        left = np.arange(len(cell) - 1)
+        for step in range(1, len(cell)):
+            # Rows whose cell reaches ``step`` places further on; ever fewer remain.
+            left = left[left + step < len(cell)]
+            left = left[cell[left] == cell[left + step]]
+            if not len(left):
+                break
+            for a in np.array_split(left, len(left) // 10_000 + 1):
+                b = a + step
+                fits = (group[a] != group[b]) & ((side[a] == 0) | (side[a] != side[b])) & (
+                    np.minimum(size[a], size[b]) * 100 >= percent * np.maximum(size[a], size[b]))
+                a, b = a[fits], b[fits]
+                same = registers[a] == registers[b]
+                # A pair counts in the first of the bands that it shares, unless partners are ranked.
+                first = same[:, :BANDS * BAND].reshape(-1, BANDS, BAND).all(axis=2).argmax(axis=1) == bucket[a] >> 32
+                first |= best is not None
+                a, b, alike = a[first], b[first], same[first].sum(axis=1)
+                good = _plausible(registers[a], registers[b], size[a], size[b], limit)
+                a, b, alike = a[good], b[good], alike[good]
+                if best is None:
+                    yield pa.RecordBatch.from_pydict({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b]), "alike": alike})
+                else:
+                    worst = likeness[b].argmin(axis=1)
+                    better = alike > likeness[b, worst]
+                    a, b, worst, alike = a[better], b[better], worst[better], alike[better]
+                    partner[b, worst], likeness[b, worst] = node[a], alike
+        if best is not None:
+            b, place = np.nonzero(likeness >= 0)
+            yield pa.RecordBatch.from_pydict({"a": partner[b, place], "b": node[b], "alike": likeness[b, place]})
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -160,69 +180,110 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stage(docs.join(wanted, "id", "left_semi"), "duplicate-texts")
-    first = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = first.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+def _verify(pairs: DataFrame, owners: DataFrame, source: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough; ``owners`` tells the ``row`` of ``source`` that stands for a node."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node")
+    texts = stage(source.join(wanted, "row").select("node", "text").dropDuplicates(["node"]), "duplicate-texts")
+    first = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    both = first.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return stage(both.select("a", "b", "text_a", "text_b").mapInArrow(
         partial(_confirmed, percent=percent), "a long, b long"), "duplicate-links")
 
 
-def group_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+def _first_cells(members: DataFrame) -> DataFrame:
+    """Members of buckets with a cell each; large buckets are cut into many."""
+    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("rows") / FIRST_CELL))
+    return members.select("node", F.col("node").alias("group"), "bucket", F.xxhash64("bucket", part).alias("cell"), F.lit(0).alias("side"))
 
-    Documents are linked if their shingle sets share ``similar_percent`` of their union
-    at least. ``component_id`` is the smallest id that links reach, and ``kept`` marks the
-    document with that id. Texts without words are linked with nothing. Rows with
-    one id are one document with several texts. Rows without an id take no part:
-    their ``component_id`` is NULL and they are kept. A pair at a limit of 85% fails to meet in
-    any band with a chance of about one in 100,000, at 80% of one in 7,000; more similar pairs are surer.
+
+def _grid_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that hold several groups, so placed that all rows of different groups share a cell.
+
+    A large bucket has a row of cells for each part of its members and a column for each part of those
+    outside its largest group. The former stand on side 1 of all cells of their row, the latter on side 2 of their column.
     """
-    source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = stage(source.mapInArrow(_sketched, "id long, n long, digest binary, registers binary"), "duplicate-sketches")
-    present = sketches.where("n > 0 and id is not null")
-    classes = stage(present.groupBy("digest").agg(F.min(F.struct("id", "n", "registers")).alias("c")).select(
-        "digest", F.col("c.id").alias("node"), "c.n", "c.registers"), "duplicate-classes")
+    grouped = stage(members.select("node", "bucket").join(groups, "node"), "duplicate-members-grouped")
+    sizes = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("rows"))
+    buckets = stage(sizes.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("rows").alias("rows"), F.max(F.struct("rows", "group")).alias("largest")).where("groups > 1").select(
+        "bucket", F.col("largest.group").alias("main"), F.ceil(F.col("rows") / CELL).alias("height"),
+        F.ceil((F.col("rows") - F.col("largest.rows")) / CELL).alias("width")), "duplicate-mixed-buckets")
+    rows = grouped.join(buckets, "bucket")
+    part = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+    along = lambda parts: F.sequence(F.lit(0), (F.col(parts) - 1).cast("int"))
+    cell = lambda side, x, y: F.struct(F.lit(side).alias("side"), F.xxhash64("bucket", x, y).alias("cell"))
+    low, high = F.transform(along("width"), lambda y: cell(1, part("height"), y)), F.transform(along("height"), lambda x: cell(2, x, part("width")))
+    cells = F.when(F.col("height") == 1, F.array(cell(0, F.lit(0), F.lit(0)))).when(F.col("group") == F.col("main"), low).otherwise(F.concat(low, high))
+    return rows.select("node", "group", "bucket", F.explode(cells).alias("at")).select("node", "group", "bucket", "at.*")
+
+
+def _grouped(source: DataFrame, percent: int) -> DataFrame:
+    """``row``, ``n`` and ``component`` of every row of ``source`` (``row``, ``text``); the component is NULL without a row or words."""
+    sketches = stage(source.mapInArrow(_sketched, source.select("row").schema.add("n", "long").add("node", "long").add("registers", "binary")),
+                     "duplicate-sketches")
+    present = sketches.where("n > 0 and row is not null")
+    classes = stage(present.groupBy("node").agg(F.min(F.struct("row", "n", "registers")).alias("c")).select(
+        "node", "c.*"), "duplicate-classes")
 
     # A band's number and its registers, one byte each, make the bucket's key.
     value = lambda i: F.conv(F.hex(F.substring("registers", 1 + i * BAND, BAND)), 16, 10).cast("long")
     keys = F.explode(F.array(*(F.lit(i << 32) + value(i) for i in range(BANDS)))).alias("bucket")
-    shared = classes.select(keys).groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    members = stage(classes.select("node", keys).join(stage(shared.select("bucket"), "duplicate-buckets"), "bucket", "left_semi"),
-                    "duplicate-members")
+    shared = stage(classes.select(keys).groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), "duplicate-buckets")
+    members = stage(classes.select("node", keys).join(shared, "bucket"), "duplicate-members")
+    owners = classes.select("node", "row")
+
+    def candidates(placed: DataFrame, best: int | None) -> DataFrame:
+        meeting = placed.join(classes.select("node", "n", "registers"), "node").select(*SCHEMA.names)
+        return meeting.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(
+            partial(_candidates, percent=percent, best=best), "a long, b long, alike long").where("a != b")
+
+    # A class has a few partners in each band at most; the best of them all are compared.
+    partners = F.slice(F.sort_array(F.collect_set(F.struct("alike", "a")), asc=False), 1, FIRST_PARTNERS)
+    nearest = candidates(_first_cells(members), FIRST_PARTNERS).groupBy("b").agg(partners.alias("p")).select(F.explode("p.a").alias("a"), "b")
+    links = _verify(stage(nearest, "duplicate-candidates"), owners, source, percent)
+    nodes = members.select("node").distinct()
+    groups = stage(component_of(links, nodes).withColumnRenamed("component", "group"), "duplicate-groups")
+    rest = candidates(_grid_cells(members, groups), None).select("a", "b").distinct()
+    links = links.unionByName(_verify(stage(rest, "duplicate-candidates"), owners, source, percent))
+    of_class = stage(classes.select("node").join(component_of(links, nodes), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")), "duplicate-components")
+    return sketches.join(of_class, "node", "left").select(
+        "row", "n", F.when((F.col("n") > 0) & F.col("row").isNotNull(), F.col("component")).alias("component"))
 
-    def linked(groups: DataFrame, best: int | None) -> DataFrame:
-        meeting = members.join(groups, "node").join(classes.select("node", "n", "registers"), "node")
-        pairs = meeting.select(*SCHEMA.names).repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(
-            partial(_candidates, percent=similar_percent, best=best), "a long, b long")
-        return _verify(stage(pairs.where("a != b").distinct(), "duplicate-candidates"), source, similar_percent)
 
-    nodes = members.select("node").distinct()
-    links = linked(nodes.withColumn("group", F.col("node")), FIRST_PARTNERS)
-    groups = stage(component_of(links, nodes), "duplicate-groups")
-    links = links.unionByName(linked(groups.withColumnRenamed("component", "group"), None))
-    groups = component_of(links, nodes)
-    of_class = stage(classes.select("digest", "node").join(groups, "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("component")), "duplicate-components")
-    grouped = sketches.join(of_class, "digest", "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return grouped.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), component.alias("component_id"),
-                          F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+def group_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+
+    Documents are linked if their shingle sets share ``similar_percent`` of their union
+    at least. ``component_id`` is the smallest id that links reach, and ``kept`` marks the
+    document with that id. Texts without words are linked with nothing. Rows that share an id are
+    documents of their own. Rows without an id take no part:
+    their ``component_id`` is NULL and they are kept. A pair at a limit of 85% fails to meet in
+    any band with a chance of about one in 100,000, at 80% of one in 7,000; more similar pairs are surer.
+    """
+    key = F.when(F.col(id).isNotNull(), F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
+    grouped = stage(_grouped(docs.select(key.alias("row"), F.col(text).alias("text")), similar_percent), "duplicates-grouped")
+    smallest = grouped.where("component is not null").groupBy("component").agg(F.min("row.id").alias("component_id"))
+    found = F.coalesce("component_id", "row.id")
+    return grouped.join(smallest, "component", "left").select(
+        F.col("row.id").alias(id), F.col("n").alias("n_shingles"), found.alias("component_id"),
+        F.coalesce(F.col("row.id") == found, F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
                          similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: that with the smallest id.
+    """``docs`` with one row of each group of near-duplicates: that with the smallest id.
 
-    Of rows with one id, that with the least text stays. Rows without an id all stay.
+    Rows that share an id are documents of their own. Rows without an id or words all stay.
     """
-    dropped = group_duplicates(docs, id, text, similar_percent).where("not kept").select(id)
-    rows = docs.select(F.struct("*").alias("row"), F.col(id).alias(id)).join(dropped, id, "left_anti")
-    repeat = F.row_number().over(Window.partitionBy(id).orderBy(F.col(f"row.{text}")))
-    numbered = rows.where(F.col(id).isNotNull()).select("row", repeat.alias("repeat")).where("repeat = 1").select("row.*")
-    return numbered.unionByName(rows.where(F.col(id).isNull()).select("row.*"))
+    key = F.when(F.col(id).isNotNull(), F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
+    grouped = _grouped(docs.select(key.alias("row"), F.col(text).alias("text")), similar_percent)
+    best = grouped.where("component is not null").groupBy("component").agg(F.min("row").alias("row")).select("row")
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("row"))
+    alone = F.col("row").isNull() | ~F.coalesce(F.col(f"doc.{text}").rlike(WORD), F.lit(False))
+    repeat = F.row_number().over(Window.partitionBy("row").orderBy(F.xxhash64("doc")))
+    chosen = rows.where(~alone).join(best, "row", "left_semi").withColumn("repeat", repeat).where("repeat = 1")
+    return chosen.select("doc.*").unionByName(rows.where(alone).select("doc.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

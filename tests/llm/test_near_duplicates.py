@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
+import pytest
 
+from dimforge.llm import near_duplicates
 from dimforge.llm.near_duplicates import drop_near_duplicates, group_duplicates, shingles, sketch
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -65,6 +68,35 @@ def test_odd_rows_and_dropping(spark):
     assert group_duplicates(empty).count() == 0 and drop_near_duplicates(empty).count() == 0
 
 
+def test_dropping_keeps_different_texts_of_one_id(spark):
+    rows = [("u/1", None), ("u/1", "one two three four five six"), ("u/1", "quite another text of several words"),
+            ("u/2", "ONE two three four five six"), ("u/1", "one two three four five six")]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in left), key=str) == sorted(rows[:3], key=str)
+
+
+@pytest.mark.parametrize("cell", [2, 7])
+def test_large_buckets_are_shared_out(spark, monkeypatch, cell):
+    """Groups stay whole, and no task compares more than its cells, when most texts are near copies that all differ."""
+    monkeypatch.setattr(near_duplicates, "FIRST_CELL", cell)
+    monkeypatch.setattr(near_duplicates, "CELL", cell)
+    docs = copies(4)
+    got = group_duplicates(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == exact_groups(docs)
+
+
+def test_all_rows_of_different_groups_share_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL", 5)
+    group = {i: 0 if i < 30 else i // 7 for i in range(60)}
+    members = spark.createDataFrame([(i, b) for i in group for b in (1, 2) if b == 1 or i < 9], "node long, bucket long")
+    cells = defaultdict(list)
+    for r in near_duplicates._grid_cells(members, spark.createDataFrame(list(group.items()), "node long, group long")).collect():
+        cells[r["cell"]].append((r["node"], r["side"], r["bucket"]))
+    assert max(map(len, cells.values())) < 30 and {b for c in cells.values() for _, _, b in c} == {1}
+    met = {(a, b) for c in cells.values() for a, x, _ in c for b, y, _ in c if x != y}
+    assert {(a, b) for a in group for b in group if group[a] != group[b]} <= met
+
+
 def test_sketches_merge():
     a, b = shingles(" ".join(map(str, range(300)))), shingles(" ".join(map(str, range(200, 900))))
     assert np.array_equal(np.maximum(sketch(a), sketch(b)), sketch(np.union1d(a, b)))
