@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.staging import stage
@@ -84,7 +84,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [shingles(t.as_py()) for t in batch["text"]]
         rows = [sketch(s) if len(s) else np.zeros(REGISTERS, np.uint8) for s in sets]
         yield pa.RecordBatch.from_pydict({
-            "row": batch["row"], "n": pa.array([len(s) for s in sets], pa.int64()),
+            "id": batch["id"], "row": batch["row"], "n": pa.array([len(s) for s in sets], pa.int64()),
             "node": pa.array(np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)),
             "registers": pa.array([r.tobytes() for r in rows], pa.binary())})
 
@@ -183,7 +183,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
 def _verify(pairs: DataFrame, owners: DataFrame, source: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough; ``owners`` tells the ``row`` of ``source`` that stands for a node."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node")
-    texts = stage(source.join(wanted, "row").select("node", "text").dropDuplicates(["node"]), "duplicate-texts")
+    texts = stage(source.select("row", "text").join(wanted, "row").select("node", "text").dropDuplicates(["node"]), "duplicate-texts")
     first = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return stage(both.select("a", "b", "text_a", "text_b").mapInArrow(
@@ -217,9 +217,15 @@ def _grid_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.select("node", "group", "bucket", F.explode(cells).alias("at")).select("node", "group", "bucket", "at.*")
 
 
-def _grouped(source: DataFrame, percent: int) -> DataFrame:
-    """``row``, ``n`` and ``component`` of every row of ``source`` (``row``, ``text``); the component is NULL without a row or words."""
-    sketches = stage(source.mapInArrow(_sketched, source.select("row").schema.add("n", "long").add("node", "long").add("registers", "binary")),
+def _row(id: str, text: str) -> Column:
+    """What tells a document from others: a hash of id and text."""
+    return F.when(F.col(id).isNotNull(), F.xxhash64(id, text))
+
+
+def _grouped(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
+    """``id``, ``row``, ``n`` and ``component`` of every document; the component is NULL without an id or words."""
+    source = docs.select(F.col(id).alias("id"), _row(id, text).alias("row"), F.col(text).alias("text"))
+    sketches = stage(source.mapInArrow(_sketched, source.select("id", "row").schema.add("n", "long").add("node", "long").add("registers", "binary")),
                      "duplicate-sketches")
     present = sketches.where("n > 0 and row is not null")
     classes = stage(present.groupBy("node").agg(F.min(F.struct("row", "n", "registers")).alias("c")).select(
@@ -248,7 +254,7 @@ def _grouped(source: DataFrame, percent: int) -> DataFrame:
     of_class = stage(classes.select("node").join(component_of(links, nodes), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")), "duplicate-components")
     return sketches.join(of_class, "node", "left").select(
-        "row", "n", F.when((F.col("n") > 0) & F.col("row").isNotNull(), F.col("component")).alias("component"))
+        "id", "row", "n", F.when((F.col("n") > 0) & F.col("row").isNotNull(), F.col("component")).alias("component"))
 
 
 def group_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -261,13 +267,12 @@ def group_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", si
     their ``component_id`` is NULL and they are kept. A pair at a limit of 85% fails to meet in
     any band with a chance of about one in 100,000, at 80% of one in 7,000; more similar pairs are surer.
     """
-    key = F.when(F.col(id).isNotNull(), F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
-    grouped = stage(_grouped(docs.select(key.alias("row"), F.col(text).alias("text")), similar_percent), "duplicates-grouped")
-    smallest = grouped.where("component is not null").groupBy("component").agg(F.min("row.id").alias("component_id"))
-    found = F.coalesce("component_id", "row.id")
+    grouped = stage(_grouped(docs, id, text, similar_percent), "duplicates-grouped")
+    smallest = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
+    found = F.coalesce("component_id", "id")
     return grouped.join(smallest, "component", "left").select(
-        F.col("row.id").alias(id), F.col("n").alias("n_shingles"), found.alias("component_id"),
-        F.coalesce(F.col("row.id") == found, F.lit(True)).alias("kept"))
+        F.col("id").alias(id), F.col("n").alias("n_shingles"), found.alias("component_id"),
+        F.coalesce(F.col("id") == found, F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
@@ -276,10 +281,9 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
 
     Rows that share an id are documents of their own. Rows without an id or words all stay.
     """
-    key = F.when(F.col(id).isNotNull(), F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
-    grouped = _grouped(docs.select(key.alias("row"), F.col(text).alias("text")), similar_percent)
-    best = grouped.where("component is not null").groupBy("component").agg(F.min("row").alias("row")).select("row")
-    rows = docs.select(F.struct("*").alias("doc"), key.alias("row"))
+    grouped = _grouped(docs, id, text, similar_percent).where("component is not null")
+    best = grouped.groupBy("component").agg(F.min(F.struct("id", "row")).alias("best")).select("best.row")
+    rows = docs.select(F.struct("*").alias("doc"), _row(id, text).alias("row"))
     alone = F.col("row").isNull() | ~F.coalesce(F.col(f"doc.{text}").rlike(WORD), F.lit(False))
     repeat = F.row_number().over(Window.partitionBy("row").orderBy(F.xxhash64("doc")))
     chosen = rows.where(~alone).join(best, "row", "left_semi").withColumn("repeat", repeat).where("repeat = 1")
