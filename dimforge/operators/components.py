@@ -7,7 +7,8 @@ minimums and two joins; no node's neighbour list is ever collected. A hub with
 millions of edges is aggregated on the map side, and as the minimums are
 checkpointed before they are joined, adaptive execution can split its join over
 several tasks. Each round's edges are checkpointed to the shared checkpoint
-folder, which cuts the lineage and survives the loss of executors.
+folder, which cuts the lineage and survives the loss of executors. They shrink, so
+they are kept in as few files as their number asks for.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from dimforge.session import shared_root
 
 MAX_ROUNDS = 200
+EDGES_PER_FILE = 500_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -31,21 +33,21 @@ def _canonical(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame, files: int = 200) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbourhood member.
 
-    ``edges`` are read twice, so they should be stored or checkpointed.
+    ``edges`` are read twice, so they should be stored or checkpointed. The minimums are kept in ``files`` files at most.
     """
     n = _both_ways(edges)
-    m = n.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+    m = n.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).coalesce(files).checkpoint()
     return _canonical(n.where(F.col("v") > F.col("u")).join(m, "u").select(
         F.col("v").alias("a"), F.col("m").alias("b")))
 
 
-def small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them; ``edges`` as for :func:`large_star`."""
+def small_star(edges: DataFrame, files: int = 200) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them; arguments as for :func:`large_star`."""
     # edges are canonical: a > b, so b is a smaller neighbour of a
-    m = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
+    m = edges.groupBy("a").agg(F.min("b").alias("m")).coalesce(files).checkpoint()
     out = edges.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
         m.select(F.col("a"), F.col("m").alias("b")))
     return _canonical(out)
@@ -67,7 +69,8 @@ def component_of(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     current = _canonical(edges).checkpoint()
     seen = _fingerprint(current)
     for _ in range(MAX_ROUNDS):
-        nxt = small_star(large_star(current).checkpoint()).checkpoint()
+        files = seen[0] // EDGES_PER_FILE + 1
+        nxt = small_star(large_star(current, files).coalesce(files).checkpoint(), files).coalesce(files).checkpoint()
         fp = _fingerprint(nxt)
         current = nxt
         if fp == seen:
