@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.plans import approximate, control, csv_intake, history_fold, feed_reports, history_reports, intake, jobs, marts, quality
+from dimforge.plans import (approximate, census, control, csv_intake, feed_reports, history_fold, history_reports,
+                            history_rewrites, intake, jobs, marts, quality, retention)
 from dimforge.streaming import feed_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -95,4 +96,7 @@ QUERIES: dict[str, Query] = {
     "schema_setup": jobs.schema_setup,
     "surrogate_key": jobs.surrogate_key,
     "entity_keys": marts.entity_keys,
+    "late_arrival_rewrites": history_rewrites.late_arrival_rewrites,
+    "monthly_patient_census": census.monthly_patient_census,
+    "patient_retention_purge": retention.patient_retention_purge,
 }

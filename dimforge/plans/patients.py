@@ -32,6 +32,8 @@ REJECT_REASON = "_reject_reason"
 INVALID_EMAIL, MISSING_BIRTH_DATE, MISSING_ADDRESS = (
     "invalid_email", "missing_birth_date", "missing_address")
 REASONS = (INVALID_EMAIL, MISSING_BIRTH_DATE, MISSING_ADDRESS)
+# Only loads that ask for it reject rows without a key; elsewhere such a row fails the mart.
+MISSING_KEY = "missing_insurance_number"
 
 # Accepted values of the coded columns.
 GENDERS = ["male", "female", "other"]
@@ -78,9 +80,13 @@ def reject_rules(cleaned: DataFrame):
     ]
 
 
-def with_reject_reason(cleaned: DataFrame) -> DataFrame:
-    """Add ``_reject_reason``: the failing rules, comma-joined; NULL when accepted."""
-    return cleaned.withColumn(REJECT_REASON, reason_list(reject_rules(cleaned)))
+def with_reject_reason(cleaned: DataFrame, need_key: bool = False) -> DataFrame:
+    """Add ``_reject_reason``: the failing rules, comma-joined; NULL when accepted.
+
+    With ``need_key``, a missing insurance number is the last of the rules.
+    """
+    rules = reject_rules(cleaned) + [(MISSING_KEY, F.col(KEY).isNull())] * need_key
+    return cleaned.withColumn(REJECT_REASON, reason_list(rules))
 
 
 def feed_column_names(spark: SparkSession) -> DataFrame:

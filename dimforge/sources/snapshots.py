@@ -11,6 +11,7 @@ is ever overwritten or deleted. One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,3 +151,39 @@ def replace_checked(table: SnapshotTable, df: DataFrame, violations) -> int:
         raise ValueError(f"refusing to replace {table.root}: {bad[0]['constraint']} violated")
     table.commit(version, path)
     return version
+
+
+class TableSet:
+    """Several tables that change together.
+
+    A small record ``<root>/versions/<n>`` names the folder that holds each table, and the highest
+    one counts. All new tables are written before their record, so readers see either every old
+    table or every new one, wherever a write fails. One writer per set is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _latest(self) -> tuple[int, dict[str, str]]:
+        if not path_exists(self.spark, f"{self.root}/versions"):
+            return -1, {}
+        records = self.spark.read.schema("version INT, paths MAP<STRING, STRING>").json(f"{self.root}/versions")
+        row = records.orderBy(F.desc("version")).first()
+        return row["version"], row["paths"]
+
+    def adopt(self, paths: dict[str, str]) -> None:
+        """Switch the named tables to existing Parquet folders, which are only read; other tables stay."""
+        version, known = self._latest()
+        record = json.dumps({"version": version + 1, "paths": known | paths})
+        create_record(self.spark, f"{self.root}/versions/{version + 1:09d}", record)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._latest()[1][name])
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Write new rows for the named tables, then switch to all of them at once."""
+        paths = {name: f"{self.root}/{name}/{uuid.uuid4().hex}" for name in tables}
+        for name, rows in tables.items():
+            rows.write.mode("error").parquet(paths[name])
+        self.adopt(paths)
