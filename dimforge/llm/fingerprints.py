@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.words import bind
 
-#: A passage is a line; lines are cut at the first sentence end after 300 characters, so that one-line texts have parts too.
-PASSAGE = r"[^\n]{300}[^\n.!?]*[.!?]*|[^\n]+"
+#: A passage is a line or part of one. Passages are short at the start of a text and longer further on, so that short texts
+#: have several and long ones not too many: up to the first position each rule holds, from the position of the one before.
+PASSAGES = ((100, r"[^\n]{10}[^\n\s]{0,15}|[^\n]+"), (500, r"[^\n]{100}[^\n.!?]*[.!?]*|[^\n]+"), (1 << 30, r"[^\n]{300}[^\n.!?]*[.!?]*|[^\n]+"))
 #: Cells of the fingerprint, and of the larger tables tried in turn.
-SIZES = (15, 60, 240, 960)
+SIZES = (15, 72, 288, 960)
 PARTS = 3
 ROUNDS = 16
 _CELLS = "array<struct<n:int,keys:bigint,checks:bigint>>"
@@ -30,8 +31,11 @@ _KEYS = "array<bigint>"
 
 def passages(text: Column) -> Column:
     """Digests of the distinct passages of a text; none for NULL."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))
+    text, start, found = F.coalesce(text, F.lit("")), 0, []
+    for end, passage in PASSAGES:
+        found.append(F.regexp_extract_all(F.substring(text, start + 1, end - start), F.lit(passage), F.lit(0)))
+        start = end
+    return F.array_distinct(F.transform(F.concat(*found), lambda p: F.xxhash64(p)))
 
 
 def _check(key: Column) -> Column:

@@ -25,3 +25,10 @@ def test_equal_texts_have_equal_fingerprints(spark):
     a, b, c, d, e = (r[0] for r in df.select(fingerprint(cells(passages(F.col("t"))))).collect())
     assert a == b != c and d == e
     assert df.limit(0).select(fingerprint(cells(passages(F.col("t"))))).count() == 0
+
+
+def test_half_of_a_short_text_is_recognised(spark):
+    words = [f"word{i}" for i in range(200)]
+    texts = [(" ".join(words[:n]), " ".join(words[:n // 2] + words[-n // 2:])) for n in (10, 20, 60, 100)]
+    df = spark.createDataFrame(texts, "x string, y string").withColumns({"a": passages(F.col("x")), "b": passages(F.col("y"))})
+    assert all(0 < r[0] < 1 for r in with_difference(df, "a", "b", "d").select(likeness(F.col("a"), F.col("b"), F.col("d"))).collect())
