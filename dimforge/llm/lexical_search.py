@@ -38,7 +38,7 @@ LENGTH_PERCENT = 90
 #: Queries that go to every task at once; more are searched in turn.
 QUERIES = 10_000
 #: Text in a segment of the index.
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 2 << 20
 #: Strata are visited in groups that hold so many documents at least.
 VISIT = 256
 #: Letters and digits; A-Z become a-z, other ASCII characters part words.
