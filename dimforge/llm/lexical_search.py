@@ -39,6 +39,7 @@ LENGTH_PERCENT = 90
 QUERIES = 10_000
 #: Text in a segment of the index.
 SEGMENT_BYTES = 2 << 20
+ROW_GROUP_BYTES = 4 << 20
 #: Strata are visited in groups that hold so many documents at least.
 VISIT = 256
 #: Letters and digits; A-Z become a-z, other ASCII characters part words.
@@ -104,7 +105,7 @@ class Segment(NamedTuple):
     docs: np.ndarray
 
 
-_TYPES = Segment(*map(np.dtype, (np.int64, np.int32, np.int64, np.int64, np.int32, np.int32, np.int64, np.int32, np.int32)))
+_TYPES = Segment(*map(np.dtype, (np.int64, np.int32, np.int64, np.int64, np.int32, np.int32, np.int32, np.int32, np.int32)))
 _SEGMENT = ", ".join(f"{name} binary" for name in Segment._fields)
 
 
@@ -159,7 +160,7 @@ def search_segment(segment: Segment, query: int, words: np.ndarray, weights: np.
     if not len(run):
         return
     word = np.repeat(np.arange(len(start)), end - start)
-    stratum, tf = segment.run_stratum[run], segment.run_tf[run]
+    stratum, tf = segment.run_stratum[run], segment.run_tf[run].astype(np.int64)
     impact = weights[known][word] * (1_000_000_000 * tf // (1000 * tf + 8 * segment.m[stratum]))
     # A word's first run in a stratum has its highest impact there.
     first = (np.diff(word, prepend=-1) != 0) | (np.diff(stratum, prepend=-1) != 0)
@@ -210,7 +211,7 @@ class LexicalIndex:
         docs = docs.where("id is not null").select("id", "text")
         size = docs.mapInArrow(_lengths, "docs long, words long").agg(F.sum("docs"), F.sum("words")).first()
         self.docs, self.length = size[0] or 0, size[1] or 0
-        self.segments = stage(docs.mapInArrow(partial(_segments, docs=self.docs, length=self.length, most=SEGMENT_BYTES), _SEGMENT), "word-index")
+        self.segments = stage(docs.mapInArrow(partial(_segments, docs=self.docs, length=self.length, most=SEGMENT_BYTES), _SEGMENT), "word-index", ROW_GROUP_BYTES)
         self.frequencies = stage(self.segments.select("words", "runs", "postings").mapInArrow(
             _frequencies, "word long, docs long").groupBy("word").agg(F.sum("docs").alias("docs")), "word-frequencies")
 

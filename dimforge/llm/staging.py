@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from dimforge.session import run_folder
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` once under ``spark.checkpoint.dir`` and read it back.
 
     Later steps then start from stored rows: nothing upstream is computed twice,
     a lost executor costs no recomputation of it, and Spark knows the real size
-    when it chooses between a broadcast and a shuffle.
+    when it chooses between a broadcast and a shuffle. Tables with large values need smaller row groups
+    (``group_bytes``), as tasks hold one at a time.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**({"parquet.block.size": group_bytes} if group_bytes else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
