@@ -5,10 +5,9 @@ pair was seen; else it backs off to ``P(w)`` times a weight of ``h`` that makes
 probabilities after ``h`` add up to one. ``P(w)`` does the same with the words seen and one
 unknown word. Counts are discounted by Good-Turing estimates.
 
-Every word has its exact count. Pairs are kept of the ``VOCABULARY`` most frequent words;
-other words are predicted, and predict, by their own counts alone. The n-grams lie in a table
-partitioned by order. Frequent ones, a bounded number, go to every worker, so that only rare
-ones are looked up by a join and no hot key is ever shuffled.
+Every word and every pair of the training texts counts. The n-grams lie in a table partitioned
+by order. The ``FREQUENT`` most frequent words and pairs, a bounded number, go to every worker,
+so that only rare ones are looked up by a join and no hot key is ever shuffled.
 """
 
 from __future__ import annotations
@@ -29,14 +28,17 @@ from dimforge.llm.staging import stage
 from dimforge.session import run_folder
 from dimforge.sources.tables import read_table
 
-VOCABULARY = 1 << 14
 FREQUENT = 1 << 20
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Text that is scored at once; what a task holds grows with it.
 PIECE_BYTES = 1 << 20
 _BITS = 20
-_START = VOCABULARY  # stands before the first word; the empty word, which no text has, after the last
+# Words have numbers: frequent ones from 0 to FREQUENT - 1, all others a negative one made of their hash.
+_RARE = np.iinfo(np.int64).min
+# What can stand before a word besides words: the start of the text; nothing, for a word by itself; the mark of a text's own row.
+_START, _ALONE, _TEXT = (1 << _BITS) + np.arange(3)
+_BOTH_FREQUENT = "before >= 0 and word >= 0"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,36 +58,52 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Words(NamedTuple):
-    """The most frequent words: sorted hashes, log probabilities, counts, and numbers of those in the vocabulary (else -1)."""
+    """The most frequent words: sorted hashes, log probabilities and counts. A word's number is its place."""
 
     hash: np.ndarray
     log_p: np.ndarray
     count: np.ndarray
-    number: np.ndarray
 
-    def pairs(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Place and presence of each word, the number of the word before it, and the key of the pair (-1 outside the vocabulary)."""
+    def pairs(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the word before each word, and of the word."""
         place, known = _find(self.hash, words)
-        number = np.where(known, self.number[place] if len(self.number) else -1, -1)
-        before = np.concatenate([[_START], number[:-1]]) if len(words) else number
-        before[(np.cumsum(sizes) - sizes)] = _START
-        return place, known, before, np.where((before >= 0) & (number >= 0), before << _BITS | number, -1)
+        number = np.where(known, place, words | _RARE)
+        before = np.roll(number, 1)
+        before[np.cumsum(sizes) - sizes] = _START
+        return before, number
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    values, counts = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_pydict({"key": pa.array(values), "count": pa.array(counts, pa.int64())})
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the distinct rows, in order of the columns, and how often each occurs."""
+    order = np.lexsort(columns[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([np.diff(c[order]) != 0 for c in columns], axis=0)
+    first = np.flatnonzero(new)
+    return order[first], np.diff(np.append(first, len(order)))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in in_pieces(batches):
-        yield _counted(tokens(piece["text"])[0])
+        values, counts = np.unique(tokens(piece["text"])[0], return_counts=True)
+        yield pa.RecordBatch.from_pydict({"key": pa.array(values), "count": pa.array(counts, pa.int64())})
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
     for piece in in_pieces(batches):
-        pairs = words.value.pairs(*tokens(piece["text"]))[3]
-        yield _counted(pairs[pairs >= 0])
+        before, word = words.value.pairs(*tokens(piece["text"]))
+        at, counts = _distinct(before, word)
+        yield pa.RecordBatch.from_pydict({"before": before[at], "word": word[at], "count": counts})
+
+
+def _add_known(batches: Iterator[pa.RecordBatch], words: Broadcast, after: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """Adds ``known``: what the workers know of the word's log probability and of the value that ``after`` has for the word before."""
+    for batch in batches:
+        before, word = batch["before"].to_numpy(), batch["word"].to_numpy()
+        known = np.zeros(len(batch))
+        known[word >= 0] = words.value.log_p[word[word >= 0]]
+        if after is not None:
+            known[before >= 0] += after.value[before[before >= 0]]
+        yield batch.append_column("known", pa.array(known))
 
 
 def discounts(numbers: dict[int, int]) -> list[float]:
@@ -139,49 +157,61 @@ class KatzModel:
         total = self.train_tokens + (kept >= self.train_tokens)
         self.unknown = float(np.log10(1 - kept / total))
         words = counts.withColumn("log_p", F.log10(_discounted(factors) / total))
-
-        frequent = words.where(F.col("count") >= _least(numbers, FREQUENT)).toArrow().sort_by("key")
-        key, count, log_p = (frequent[c].to_numpy().astype(t) for c, t in (("key", np.int64), ("count", np.int64), ("log_p", float)))
-        inside = np.flatnonzero(count >= _least(numbers, VOCABULARY))
-        number = np.full(len(key), -1)
-        number[inside] = np.arange(len(inside))
-        self.words = self.spark.sparkContext.broadcast(Words(key, log_p, count, number))
-
-        pairs = stage(docs.mapInArrow(partial(_count_pairs, words=self.words), "key long, count long").groupBy("key").agg(
-            F.sum("count").alias("count")), "pair-counts")
+        often = F.col("count") >= _least(numbers, FREQUENT)
+        frequent = words.where(often).toArrow().sort_by("key")
+        self.words = self.spark.sparkContext.broadcast(Words(*(
+            frequent[c].to_numpy().astype(t) for c, t in (("key", np.int64), ("log_p", float), ("count", np.int64)))))
+        rare = words.where(~often).select(F.col("key").bitwiseOR(F.lit(int(_RARE))).alias("word"), "count", "log_p")
+
+        pairs = stage(docs.mapInArrow(partial(_count_pairs, words=self.words), "before long, word long, count long").groupBy(
+            "before", "word").agg(F.sum("count").alias("count")), "pair-counts")
         numbers = _numbers(pairs)
-        followed = np.append(count[inside], counts.where(F.col("key") == int(np.uint64(xxhash.xxh3_64_intdigest(b"")).view(np.int64))).agg(
-            F.coalesce(F.sum("count"), F.lit(0))).first()[0])
-        after = self._histories(pairs, discounts(numbers), np.arange(len(followed)), followed, log_p[inside])
-        gains = pairs.withColumn("before", F.shiftright("key", _BITS)).join(F.broadcast(after), "before").join(
-            F.broadcast(self._vocabulary), F.col("key").bitwiseAND((1 << _BITS) - 1) == F.col("word")).select(
-            "key", "count", (F.log10(_discounted(discounts(numbers)) / F.col("total")) - F.col("weight") - F.col("log_p")).alias("gain"))
-
-        # What a seen n-gram adds to the score of one that isn't.
+        discounted = _discounted(discounts(numbers))
+        histories = self._histories(self._with_known(pairs, rare), discounted)
+        self.weights = self._sent(histories, "weight")
+        gains = self._with_known(pairs, rare, histories).select(
+            "before", "word", "count", (F.log10(discounted) - F.col("known")).cast("float").alias("gain"))
+
+        # What a seen n-gram adds to the score of one that isn't. A word brings the weight for the word after it, too.
+        alone = rare.join(histories.withColumnRenamed("before", "word"), "word", "left").select(
+            F.lit(int(_ALONE)).alias("before"), "word", "count",
+            (F.col("log_p") - self.unknown + F.coalesce("weight", F.lit(0.0))).cast("float").alias("gain"))
         path = run_folder(self.spark, "n-grams")
-        words.select("key", "count", (F.col("log_p") - self.unknown).alias("gain"), F.lit(1).alias("order")).unionByName(
-            gains.withColumn("order", F.lit(2))).write.partitionBy("order").parquet(path)
-        self.ngrams = self.spark.read.schema("key long, count long, gain double, order int").parquet(path)
-        often = self.ngrams.where((F.col("order") == 2) & (F.col("count") >= _least(numbers, FREQUENT))).select(
-            "key", "gain").toArrow().sort_by("key")
-        self.pairs = self.spark.sparkContext.broadcast((often["key"].to_numpy(), often["gain"].to_numpy()))
-
-    def _histories(self, pairs: DataFrame, factors: list[float], number: np.ndarray, followed: np.ndarray, log_p: np.ndarray) -> DataFrame:
-        """``before``, ``total`` and ``weight`` of each word of the vocabulary and of the start: its count and log backoff weight."""
-        number[-1] = _START
-        self._vocabulary = self.spark.createDataFrame(
-            list(enumerate(map(float, log_p))), "word long, log_p double")
-        seen = pairs.join(F.broadcast(self._vocabulary), F.col("key").bitwiseAND((1 << _BITS) - 1) == F.col("word")).groupBy(
-            F.shiftright("key", _BITS).alias("before")).agg(
-            F.sum(_discounted(factors)).alias("kept"), F.sum(F.pow(F.lit(10.0), "log_p")).alias("lower")).toArrow()
-        kept, lower = np.zeros(_START + 1), np.zeros(_START + 1)
-        kept[seen["before"].to_numpy()], lower[seen["before"].to_numpy()] = seen["kept"].to_numpy(), seen["lower"].to_numpy()
-        total = np.ones(_START + 1)
-        total[number] = np.maximum(followed, 1)
-        total += kept > total - 1e-9
-        weight = np.log10(1 - kept / total) - np.log10(1 - lower)
-        self.weights = self.spark.sparkContext.broadcast(weight)
-        return self.spark.createDataFrame(pa.table({"before": number, "total": total[number], "weight": weight[number]}))
+        alone.withColumn("order", F.lit(1)).unionByName(gains.withColumn("order", F.lit(2))).write.partitionBy("order").parquet(path)
+        self.ngrams = self.spark.read.schema("before long, word long, count long, gain float, order int").parquet(path)
+        top = self.ngrams.where((F.col("order") == 2) & (F.col("count") >= _least(numbers, FREQUENT)) & F.expr(_BOTH_FREQUENT)).select(
+            F.shiftleft("before", _BITS).bitwiseOR(F.col("word")).alias("key"), "gain").toArrow().sort_by("key")
+        self.pairs = self.spark.sparkContext.broadcast((top["key"].to_numpy().astype(np.int64), top["gain"].to_numpy().astype(float)))
+
+    def _with_known(self, pairs: DataFrame, rare: DataFrame, histories: DataFrame | None = None) -> DataFrame:
+        """``pairs`` with ``known``: the word's log probability, and with ``histories`` also ``after`` of the word before.
+
+        Only pairs with a rare word take a join.
+        """
+        after = None if histories is None else self._sent(histories, "after")
+        add = lambda some: some.mapInArrow(
+            partial(_add_known, words=self.words, after=after), "before long, word long, count long, known double")
+        joined = add(pairs.where(f"not ({_BOTH_FREQUENT})")).join(rare.select("word", "log_p"), "word", "left")
+        known = F.col("known") + F.coalesce("log_p", F.lit(0.0))
+        if histories is not None:
+            joined = joined.join(histories.where("before < 0").select("before", "after"), "before", "left")
+            known += F.coalesce("after", F.lit(0.0))
+        return add(pairs.where(_BOTH_FREQUENT)).unionByName(joined.select("before", "word", "count", known.alias("known")))
+
+    def _histories(self, pairs: DataFrame, discounted: Column) -> DataFrame:
+        """For every word with a word after it, and the start: its log backoff ``weight``, and ``after``, the weight and its log count."""
+        sums = pairs.groupBy("before").agg(
+            F.sum("count").alias("n"), F.sum(discounted).alias("kept"), F.sum(F.pow(F.lit(10.0), "known")).alias("lower"))
+        total = F.col("n") + (F.col("kept") > F.col("n") - 1e-9).cast("int")
+        weight = F.log10(1 - F.col("kept") / total) - F.log10(1 - F.col("lower"))
+        return stage(sums.select("before", weight.alias("weight"), (weight + F.log10(total)).alias("after")), "histories")
+
+    def _sent(self, histories: DataFrame, column: str) -> Broadcast:
+        """A column of the frequent words and the start, by number, on every worker."""
+        some = histories.where("before >= 0").select("before", column).toArrow()
+        values = np.zeros(_START + 1)
+        values[some["before"].to_numpy()] = some[column].to_numpy()
+        return self.spark.sparkContext.broadcast(values)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``id``, ``n_tokens``, ``n_known``, ``log_counts`` and ``score`` for every row of ``docs`` (``id``, ``text``).
@@ -191,42 +221,49 @@ class KatzModel:
         """
         rows = docs.select(F.monotonically_increasing_id().alias("row"), "id", "text").mapInArrow(
             partial(_scored, words=self.words, pairs=self.pairs, weights=self.weights, unknown=self.unknown), SCORED)
-        found = rows.join(self.ngrams, "key", "left")
-        one = F.col("order") == 1
+        # Only words by themselves need their count.
+        count = F.when(F.col("order") == 1, F.col("count"))
+        found = rows.join(self.ngrams.select("before", "word", "gain", count.alias("count")), ["before", "word"], "left")
+        add = lambda told, looked_up: F.coalesce(F.sum(F.coalesce(told, F.col("times") * looked_up)), F.lit(0))
         return found.groupBy("row").agg(
             F.max("doc.id").alias("id"), F.sum("doc.n_tokens").alias("n_tokens"),
-            (F.sum("doc.n_known") + F.count_if(one)).alias("n_known"),
-            (F.sum("doc.log_counts") + F.coalesce(F.sum(F.when(one, F.log10(F.col("count") + 1))), F.lit(0.0))).alias("log_counts"),
-            (F.sum("doc.score") + F.coalesce(F.sum("gain"), F.lit(0.0))).alias("score")).drop("row")
+            add("doc.n_known", F.col("count").isNotNull().cast("long")).alias("n_known"),
+            add("doc.log_counts", F.log10(F.col("count") + 1)).alias("log_counts"),
+            add("doc.score", F.col("gain").cast("double")).alias("score")).drop("row")
 
 
-SCORED = "row long, key long, doc struct<id:long,n_tokens:long,n_known:long,log_counts:double,score:double>"
+SCORED = ("row long, before long, word long, times int, "
+          "doc struct<id:long,n_tokens:long,n_known:long,log_counts:double,score:double>")
 
 
 def _scored(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcast, weights: Broadcast, unknown: float) -> Iterator[pa.RecordBatch]:
-    """One row a text with what frequent n-grams tell, and one for each n-gram that must be looked up."""
+    """One row a text with what frequent n-grams tell, and one for each different n-gram of it that must be looked up."""
     common, (often, gains), weight = words.value, pairs.value, weights.value
     for batch in in_pieces(batches, most=PIECE_BYTES):
         found, sizes = tokens(batch["text"])
-        place, known, before, pair = common.pairs(found, sizes)
+        before, word = common.pairs(found, sizes)
         doc = np.repeat(np.arange(len(sizes)), sizes)
+        known, follows = word >= 0, before >= 0
         value = np.full(len(found), unknown)
-        value[known] = common.log_p[place[known]]
-        value[before >= 0] += weight[before[before >= 0]]
-        at, frequent = _find(often, pair)
+        value[known] = common.log_p[word[known]]
+        value[follows] += weight[before[follows]]
+        at, frequent = _find(often, np.where(known & follows, before << _BITS | word, -1))
         value[frequent] += gains[at[frequent]]
         add = lambda values, where=slice(None): np.bincount(doc[where], values, len(sizes)).astype(float)
-        row = batch["row"].to_numpy()
-        rare = [~known, (pair >= 0) & ~frequent]
-        keys = [row * -1 - (1 << 62), *(x[r] for x, r in zip((found, pair), rare))]
         told = pa.StructArray.from_arrays([
             batch["id"].cast(pa.int64()), pa.array(sizes), pa.array(add(known).astype(np.int64)),
-            pa.array(add(np.log10(common.count[place[known]] + 1.0), known)), pa.array(add(value))],
+            pa.array(add(np.log10(common.count[word[known]] + 1.0), known)), pa.array(add(value))],
             ["id", "n_tokens", "n_known", "log_counts", "score"])
-        nothing = pa.nulls(sum(r.sum() for r in rare), told.type)
+
+        row = batch["row"].to_numpy()
+        sought = [np.concatenate(parts) for parts in (
+            (np.full((~known).sum(), _ALONE), before[~frequent]), (word[~known], word[~frequent]), (doc[~known], doc[~frequent]))]
+        at, times = _distinct(*sought)
+        before, word, doc = (x[at] for x in sought)
         yield pa.RecordBatch.from_pydict({
-            "row": pa.array(np.concatenate([row, *(row[doc[r]] for r in rare)])), "key": pa.array(np.concatenate(keys)),
-            "doc": pa.concat_arrays([told, nothing])})
+            "row": np.concatenate([row, row[doc]]), "before": np.concatenate([np.full(len(row), _TEXT), before]),
+            "word": np.concatenate([row, word]), "times": pa.array(np.concatenate([np.ones(len(row)), times]).astype(np.int32)),
+            "doc": pa.concat_arrays([told, pa.nulls(len(at), told.type)])})
 
 
 def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:

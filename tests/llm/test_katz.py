@@ -6,7 +6,6 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from dimforge.llm import katz
@@ -35,24 +34,51 @@ def test_counts_and_scores(spark):
         assert by_id[i]["score"] < 0
 
 
-def test_looked_up_and_sent_ngrams_agree(spark, monkeypatch):
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts())], "id long, text string")
-    results = []
-    for frequent in (1 << 20, 600):
-        monkeypatch.setattr(katz, "FREQUENT", frequent)
-        results.append({r["id"]: r["score"] for r in KatzModel(docs).score(docs).collect()})
-    assert results[0] == pytest.approx(results[1])
-
-
-def test_probabilities_add_up_to_one(spark):
-    model = KatzModel(spark.createDataFrame([(t,) for t in texts()], "text string"))
-    words, (pairs, gains), weights = model.words.value, model.pairs.value, model.weights.value
-    for before in [*range(len(words.hash)), katz._START]:
-        log_p = words.log_p + weights[before]
-        place, seen = katz._find(pairs, before << katz._BITS | words.number)
-        log_p[seen] += gains[place[seen]]
-        assert (10**log_p).sum() + 10 ** (model.unknown + weights[before]) == pytest.approx(1)
-    assert np.isfinite(gains).all()
+def brute_force(trained: list[str]):
+    """log10 P(word | word before) of a plain Katz model, with None before the first word."""
+    split = [[*t.lower().split(), ""] for t in trained]
+    words = Counter(w for t in split for w in t)
+    pairs = Counter(p for t in split for p in zip([None, *t], t))
+    def cut(counts):
+        factors = katz.discounts(Counter(counts.values()))
+        return {x: c * (factors[c - 1] if c <= katz.DISCOUNTED else 1) for x, c in counts.items()}
+    single = {w: c / words.total() for w, c in cut(words).items()}
+    after = {}
+    for (before, word), c in cut(pairs).items():
+        after.setdefault(before, {})[word] = c
+    total = Counter(before for t in split for before in [None, *t[:-1]])
+    def log_p(before, word):
+        lower = single.get(word, 1 - sum(single.values()))
+        if before not in after:
+            return math.log10(lower)
+        seen, n = after[before], total[before]
+        n += sum(seen.values()) > n - 1e-9
+        if word in seen:
+            return math.log10(seen[word] / n)
+        return math.log10(lower * (1 - sum(seen.values()) / n) / (1 - sum(single[w] for w in seen)))
+    return log_p
+
+
+@pytest.mark.parametrize("frequent", [1 << 20, 60, 0])
+def test_scores_equal_a_plain_model(spark, monkeypatch, frequent):
+    """Whether n-grams are sent to the workers or looked up."""
+    monkeypatch.setattr(katz, "FREQUENT", frequent)
+    trained = texts()
+    scored = [*trained[:100], *(" ".join(reversed(t.split())) for t in trained[:100]), "never Seen words", "w1 never w1 never w1", "", None]
+    got = KatzModel(spark.createDataFrame([(t,) for t in trained], "text string")).score(
+        spark.createDataFrame(list(enumerate(scored)), "id long, text string")).collect()
+    log_p = brute_force(trained)
+    for r in got:
+        words = [*(scored[r["id"]] or "").lower().split(), ""]
+        assert r["score"] == pytest.approx(sum(map(log_p, [None, *words], words)), abs=1e-4)
+    assert len(got) == len(scored)
+
+
+def test_probabilities_add_up_to_one():
+    trained = texts()
+    log_p, words = brute_force(trained), {w for t in trained for w in [*t.split(), "", "unknown"]}
+    for before in [None, *sorted(words - {""})]:
+        assert sum(10 ** log_p(before, w) for w in words) == pytest.approx(1)
 
 
 def test_empty_tables(spark):
