@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.batches import in_pieces
-from dimforge.llm.staging import stage
-from dimforge.session import run_folder
+from dimforge.llm.staging import stage, staged_for_now
 from dimforge.sources.tables import read_table
 
 FREQUENT = 1 << 20
@@ -147,8 +146,16 @@ class KatzModel:
     def __init__(self, docs: DataFrame):
         self.spark = docs.sparkSession
         docs = docs.select("text")
-        counts = stage(docs.mapInArrow(_count_words, "key long, count long").groupBy("key").agg(
-            F.sum("count").alias("count")), "word-counts")
+        words = docs.mapInArrow(_count_words, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+        with staged_for_now(words, "word-counts") as words:
+            rare = self._learn_words(words)
+            pairs = docs.mapInArrow(partial(_count_pairs, words=self.words), "before long, word long, count long").groupBy(
+                "before", "word").agg(F.sum("count").alias("count"))
+            with staged_for_now(pairs, "pair-counts") as pairs:
+                self._learn_pairs(pairs, rare)
+
+    def _learn_words(self, counts: DataFrame) -> DataFrame:
+        """Sends the frequent words to the workers and returns the others: number, count and log probability."""
         numbers = _numbers(counts)
         self.train_tokens, self.distinct = sum(c * n for c, n in numbers.items()), sum(numbers.values())
         factors = discounts(numbers)
@@ -161,24 +168,24 @@ class KatzModel:
         frequent = words.where(often).toArrow().sort_by("key")
         self.words = self.spark.sparkContext.broadcast(Words(*(
             frequent[c].to_numpy().astype(t) for c, t in (("key", np.int64), ("log_p", float), ("count", np.int64)))))
-        rare = words.where(~often).select(F.col("key").bitwiseOR(F.lit(int(_RARE))).alias("word"), "count", "log_p")
+        return words.where(~often).select(F.col("key").bitwiseOR(F.lit(int(_RARE))).alias("word"), "count", "log_p")
 
-        pairs = stage(docs.mapInArrow(partial(_count_pairs, words=self.words), "before long, word long, count long").groupBy(
-            "before", "word").agg(F.sum("count").alias("count")), "pair-counts")
+    def _learn_pairs(self, pairs: DataFrame, rare: DataFrame) -> None:
+        """Writes the table of n-grams and sends the frequent pairs and backoff weights to the workers.
+
+        The table tells what a seen n-gram adds to the score of one that isn't. A word by itself brings the
+        weight for the word after it, too.
+        """
         numbers = _numbers(pairs)
         discounted = _discounted(discounts(numbers))
-        histories = self._histories(self._with_known(pairs, rare), discounted)
-        self.weights = self._sent(histories, "weight")
-        gains = self._with_known(pairs, rare, histories).select(
-            "before", "word", "count", (F.log10(discounted) - F.col("known")).cast("float").alias("gain"))
-
-        # What a seen n-gram adds to the score of one that isn't. A word brings the weight for the word after it, too.
-        alone = rare.join(histories.withColumnRenamed("before", "word"), "word", "left").select(
-            F.lit(int(_ALONE)).alias("before"), "word", "count",
-            (F.col("log_p") - self.unknown + F.coalesce("weight", F.lit(0.0))).cast("float").alias("gain"))
-        path = run_folder(self.spark, "n-grams")
-        alone.withColumn("order", F.lit(1)).unionByName(gains.withColumn("order", F.lit(2))).write.partitionBy("order").parquet(path)
-        self.ngrams = self.spark.read.schema("before long, word long, count long, gain float, order int").parquet(path)
+        with staged_for_now(self._histories(self._with_known(pairs, rare), discounted), "histories") as histories:
+            self.weights = self._sent(histories, "weight")
+            gains = self._with_known(pairs, rare, histories).select(
+                "before", "word", "count", (F.log10(discounted) - F.col("known")).cast("float").alias("gain"))
+            alone = rare.join(histories.withColumnRenamed("before", "word"), "word", "left").select(
+                F.lit(int(_ALONE)).alias("before"), "word", "count",
+                (F.col("log_p") - self.unknown + F.coalesce("weight", F.lit(0.0))).cast("float").alias("gain"))
+            self.ngrams = stage(alone.withColumn("order", F.lit(1)).unionByName(gains.withColumn("order", F.lit(2))), "n-grams", by=("order",))
         top = self.ngrams.where((F.col("order") == 2) & (F.col("count") >= _least(numbers, FREQUENT)) & F.expr(_BOTH_FREQUENT)).select(
             F.shiftleft("before", _BITS).bitwiseOR(F.col("word")).alias("key"), "gain").toArrow().sort_by("key")
         self.pairs = self.spark.sparkContext.broadcast((top["key"].to_numpy().astype(np.int64), top["gain"].to_numpy().astype(float)))
@@ -204,7 +211,7 @@ class KatzModel:
             F.sum("count").alias("n"), F.sum(discounted).alias("kept"), F.sum(F.pow(F.lit(10.0), "known")).alias("lower"))
         total = F.col("n") + (F.col("kept") > F.col("n") - 1e-9).cast("int")
         weight = F.log10(1 - F.col("kept") / total) - F.log10(1 - F.col("lower"))
-        return stage(sums.select("before", weight.alias("weight"), (weight + F.log10(total)).alias("after")), "histories")
+        return sums.select("before", weight.alias("weight"), (weight + F.log10(total)).alias("after"))
 
     def _sent(self, histories: DataFrame, column: str) -> Broadcast:
         """A column of the frequent words and the start, by number, on every worker."""
