@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.plans import (approximate, census, control, csv_intake, feed_reports, history_fold, history_reports,
-                            history_rewrites, intake, jobs, marts, quality, retention)
+                            history_rewrites, intake, jobs, marts, quality, quarantine, retention)
 from dimforge.streaming import feed_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -99,4 +99,5 @@ QUERIES: dict[str, Query] = {
     "late_arrival_rewrites": history_rewrites.late_arrival_rewrites,
     "monthly_patient_census": census.monthly_patient_census,
     "patient_retention_purge": retention.patient_retention_purge,
+    "quarantine_recoveries": quarantine.quarantine_recoveries,
 }
