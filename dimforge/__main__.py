@@ -1,9 +1,10 @@
-"""Command line: list the queries, run one over a folder of Parquet tables, or load CSV files into a warehouse.
+"""Command line: list the queries, run one over a folder of Parquet tables, or keep a warehouse of CSV files.
 
     python -m dimforge list
     python -m dimforge run current_projection /data/tables --show 20
     python -m dimforge run merge_history /data/tables --out /data/out/history
     python -m dimforge load /data/intake /data/warehouse
+    python -m dimforge strategy /data/warehouse patient_history merge
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import argparse
 
 from dimforge.catalog import QUERIES
+from dimforge.plans.control import MART_TABLES, STRATEGIES
 from dimforge.plans.csv_intake import load_csv_folder
+from dimforge.plans.jobs import Warehouse, set_strategy
 from dimforge.session import local_session
 
 
@@ -27,6 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.add_parser("load", help="load a folder of CSV files into a lasting warehouse")
     load.add_argument("files", help="folder holding headed CSV files")
     load.add_argument("warehouse", help="folder of the warehouse, created by the first load")
+    strategy = sub.add_parser("strategy", help="set how later loads of a warehouse treat one of its marts")
+    strategy.add_argument("warehouse", help="folder of the warehouse")
+    strategy.add_argument("table", choices=MART_TABLES)
+    strategy.add_argument("strategy", choices=STRATEGIES)
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(QUERIES):
@@ -40,6 +47,9 @@ def main(argv: list[str] | None = None) -> None:
         for table, rows in loaded.rows_after.items():
             print(f"{table}: {rows} rows, net change {loaded.net_change(table):+d}")
         return
+    if args.command == "strategy":
+        set_strategy(Warehouse(spark, args.warehouse), args.table, args.strategy)
+        return
     df = QUERIES[args.name](spark, args.tables)
     if args.out:
         df.write.mode("error").parquet(args.out)

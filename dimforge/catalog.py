@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.plans import (approximate, census, control, csv_intake, feed_reports, history_fold, history_reports,
-                            history_rewrites, intake, jobs, marts, quality, quarantine, retention)
+from dimforge.plans import (approximate, census, control, csv_intake, documents, feed_reports, history_fold, history_reports,
+                            history_rewrites, intake, jobs, load_audits, marts, quality, quarantine, recall, retention)
 from dimforge.streaming import feed_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -100,4 +100,9 @@ QUERIES: dict[str, Query] = {
     "monthly_patient_census": census.monthly_patient_census,
     "patient_retention_purge": retention.patient_retention_purge,
     "quarantine_recoveries": quarantine.quarantine_recoveries,
+    "snapshot_version_diff": load_audits.snapshot_version_diff,
+    "ignored_corrections": load_audits.ignored_corrections,
+    "repeated_warehouse_runs": load_audits.repeated_warehouse_runs,
+    "patient_document_export": documents.patient_document_export,
+    "delivery_recall_job": recall.delivery_recall_job,
 }

@@ -70,10 +70,13 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.version() is not None
 
-    def read(self) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a committed version, by default the latest."""
         row = self._latest_commit()
+        if row is not None and version not in (None, row["version"]):
+            row = self.spark.read.parquet(f"{self.root}/_commits").where(F.col("version") == version).first()
         if row is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
+            raise FileNotFoundError(f"no committed version {'' if version is None else f'{version} '}under {self.root}")
         return self.spark.read.parquet(row["path"])
 
     def stage(self, df: DataFrame) -> tuple[int, str]:

@@ -19,6 +19,7 @@ NEEDS_KEYS = {
     "insert_ignore", "merge_current", "merge_history", "merge_action_summary",
     "transform_job", "truncate_insert", "load_metrics", "full_load_job", "two_load_replay",
     "stream_current_state", "stream_history_upsert", "incremental_history_load",
+    "snapshot_version_diff", "repeated_warehouse_runs",
 }
 
 
