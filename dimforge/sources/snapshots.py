@@ -79,16 +79,20 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed version {'' if version is None else f'{version} '}under {self.root}")
         return self.spark.read.parquet(row["path"])
 
-    def stage(self, df: DataFrame) -> tuple[int, str]:
+    def stage(self, df: DataFrame, lookup: str | None = None) -> tuple[int, str]:
         """Write ``df`` as the next version without committing it.
 
+        Queries for single values of the column ``lookup`` then skip the row groups
+        that lack them, by Bloom filters in the files.
+
         Returns ``(version, path)``. Readers keep seeing the committed version
         until :meth:`commit` runs, so a staged version can be checked first.
         """
         current = self.version()
         v = 0 if current is None else current + 1
         path = f"{self.root}/v={v:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("error").parquet(path)
+        filters = {f"parquet.bloom.filter.enabled#{lookup}": "true", "parquet.bloom.filter.adaptive.enabled": "true"} if lookup else {}
+        df.write.mode("error").options(**filters).parquet(path)
         return v, path
 
     def staged(self, path: str) -> DataFrame:
