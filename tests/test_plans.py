@@ -60,3 +60,10 @@ def test_as_of_join_pairs_on_blocks_not_on_keys_alone(spark, small):
     joins = re.findall(r"(?:SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
     assert any("_lvl" in j and "_blk" in j for j in joins)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_as_of_join_broadcasts_no_versions(spark, small):
+    assert "Broadcast" not in plan_of(history_reports.as_of_visit_join(spark, small))
+    history = read_table(spark, small, "patient_history")
+    days = history.select(F.col("patient_id").alias("pid"), F.col("valid_from").alias("visit_date")).distinct()
+    assert "Broadcast" not in plan_of(history_reports.versions_on_days(days, history))
