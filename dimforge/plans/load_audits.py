@@ -12,7 +12,8 @@ from dimforge.plans import control as CTL
 from dimforge.plans import patients as P
 from dimforge.plans.jobs import Warehouse, full_load, set_strategy, transform, warehouse_from
 from dimforge.plans.marts import accepted, stored_current, stored_history
-from dimforge.session import run_folder, shared_root
+from dimforge.session import run_folder
+from dimforge.sources.snapshots import written_once
 from dimforge.sources.tables import read_table
 
 CURRENT, HISTORY = CTL.CURRENT, CTL.HISTORY
@@ -46,8 +47,7 @@ def stale_values(current: DataFrame, history: DataFrame, visits: DataFrame) -> D
 
     Visits without a key are passed over.
     """
-    shared_root(visits.sparkSession)
-    days = P.visit_days(visits.where(F.col(P.KEY).isNotNull())).checkpoint()
+    days = written_once(P.visit_days(visits.where(F.col(P.KEY).isNotNull())), "visit-days")
     marts = {CURRENT: (current, P.current_from_days(days)), HISTORY: (history, P.history_from_days(days))}
     return _both(lambda t: value_differences(*marts[t], "id", KEPT[t])).withColumnRenamed("source_value", "feed_value")
 

@@ -12,7 +12,7 @@ from dimforge.operators.diff import UPDATED, row_changes
 from dimforge.plans import patients as P
 from dimforge.plans.control import CURRENT, HISTORY
 from dimforge.session import run_folder, shared_root
-from dimforge.sources.snapshots import TableSet
+from dimforge.sources.snapshots import TableSet, written_once
 from dimforge.sources.tables import read_table
 
 #: Deliveries received from the first instant until before the second are recalled.
@@ -22,7 +22,7 @@ PATIENT = {CURRENT: "id", HISTORY: "patient_id"}
 
 def marts_of(visits: DataFrame) -> dict[str, DataFrame]:
     """Both marts from accepted visits with a key."""
-    days = P.visit_days(visits).checkpoint()
+    days = written_once(P.visit_days(visits), "visit-days")
     return {CURRENT: P.current_from_days(days), HISTORY: P.history_from_days(days)}
 
 
