@@ -6,7 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from dimforge.plans import history_reports, intake, marts, quality
+from dimforge.plans import history_reports, intake, marts, patients, quality
+from dimforge.sources.snapshots import written_once
 from dimforge.sources.tables import read_table
 
 
@@ -67,3 +68,9 @@ def test_as_of_join_broadcasts_no_versions(spark, small):
     history = read_table(spark, small, "patient_history")
     days = history.select(F.col("patient_id").alias("pid"), F.col("valid_from").alias("visit_date")).distinct()
     assert "Broadcast" not in plan_of(history_reports.versions_on_days(days, history))
+
+
+def test_both_marts_come_from_the_visit_days_without_a_shuffle(spark, small):
+    days = written_once(patients.visit_days(marts.accepted(spark, small)), "visit-days")
+    for mart in (patients.current_from_days(days), patients.history_from_days(days)):
+        assert "Exchange" not in plan_of(mart)
