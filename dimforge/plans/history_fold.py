@@ -8,8 +8,8 @@ replaces them; versions stored before any fold keep their values. The result
 therefore does not depend on how the feed is cut into batches or files.
 
 The file-by-file load never rewrites the history. It appends the files' versions
-and commits each file by one small record; readers combine the stored history
-with the versions of the committed files.
+and commits each file by one line in the load's record file; readers combine the
+stored history with the versions of the committed files.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from dimforge.functions.keys import entity_key, version_key
 from dimforge.operators.intervals import next_later_start
 from dimforge.plans import patients as P
 from dimforge.session import run_folder
-from dimforge.sources.snapshots import create_record
+from dimforge.sources.snapshots import RecordFile
 from dimforge.sources.tables import read_table
 
 SOURCE_ROW = "_source_row"
@@ -73,7 +73,13 @@ def fold_versions(state: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def committed_files(spark: SparkSession, log: str) -> DataFrame:
     """``part`` and ``feed_file`` of every file that the load in the folder ``log`` has committed."""
-    return spark.read.schema("part STRING, feed_file STRING").json(f"{log}/files")
+    # A line that a stopped load left unfinished has no file name.
+    return spark.read.schema("part STRING, feed_file STRING").json(f"{log}/files").where("feed_file is not null")
+
+
+def create_record(records: RecordFile, part: str, feed_file: str) -> None:
+    """Commit one file of the load ``part``: readers count its versions from now on, and later loads pass it over."""
+    records.add(json.dumps({"part": part, "feed_file": feed_file}))
 
 
 def add_files(spark: SparkSession, feed: DataFrame, log: str) -> int:
@@ -85,16 +91,16 @@ def add_files(spark: SparkSession, feed: DataFrame, log: str) -> int:
     wherever a load stops, the next one neither loses nor repeats a file. Only file
     names pass through the session.
     """
-    create_record(spark, f"{log}/files/begin", "")
-    pending = feed.join(committed_files(spark, log), "feed_file", "left_anti")
     part = uuid.uuid4().hex
-    visits = P.accepted_visits(pending, ("feed_row", "feed_file"))
-    P.dated_values(visits, ("feed_file",)).withColumn("part", F.lit(part)).write.mode("append").parquet(f"{log}/versions")
-    order = pending.groupBy("feed_file").agg(F.min("received_at").alias("first_at")).orderBy("first_at", "feed_file")
-    count = 0
-    for row in order.select("feed_file").toLocalIterator():
-        create_record(spark, f"{log}/files/{part}-{count}", json.dumps({"part": part, "feed_file": row["feed_file"]}))
-        count += 1
+    with RecordFile(spark, f"{log}/files/{part}") as records:
+        pending = feed.join(committed_files(spark, log), "feed_file", "left_anti")
+        visits = P.accepted_visits(pending, ("feed_row", "feed_file"))
+        P.dated_values(visits, ("feed_file",)).withColumn("part", F.lit(part)).write.mode("append").parquet(f"{log}/versions")
+        order = pending.groupBy("feed_file").agg(F.min("received_at").alias("first_at")).orderBy("first_at", "feed_file")
+        count = 0
+        for row in order.select("feed_file").toLocalIterator():
+            create_record(records, part, row["feed_file"])
+            count += 1
     return count
 
 

@@ -143,6 +143,17 @@ def test_incremental_load_resumes_wherever_it_stopped(spark, small, tmp_path, mo
         history_fold.start_state(stored), history_fold.new_versions(feed)).select(*marts.P.HISTORY_COLUMNS))
 
 
+def test_a_load_keeps_its_committed_files_in_one_record_file(spark, small, tmp_path):
+    feed, log = read_table(spark, small, "visit_feed"), tmp_path / "log"
+    files = [r["feed_file"] for r in feed.select("feed_file").distinct().orderBy("feed_file").limit(5).collect()]
+    assert history_fold.add_files(spark, feed.where(F.col("feed_file").isin(files)), str(log)) == 5
+    record, = [f for f in (log / "files").iterdir() if not f.name.startswith((".", "_"))]
+    # Made up for the test: the load stopped in the middle of its last line.
+    record.write_text(record.read_text()[:-8])
+    assert [r["feed_file"] for r in history_fold.committed_files(spark, str(log)).collect()] == files[:4]
+    assert history_fold.add_files(spark, feed.where(F.col("feed_file").isin(files)), str(log)) == 1
+
+
 def test_counts_independent_of_batches(spark, small, staged):
     _, paths = staged
     folder = _arrivals(paths, CHUNKS)
