@@ -7,13 +7,15 @@ Every row below is made up for the test: five patients A-E, two deliveries.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import clean, parse_ymd, valid_email
-from dimforge.operators import surrogate
+from dimforge.operators import merge, surrogate
 from dimforge.operators.quality import Check, run_checks
 from dimforge.plans import control as CTL
 from dimforge.plans import jobs
@@ -137,6 +139,24 @@ def test_repeated_load_changes_nothing(spark):
     assert (current_of(wh), history_of(wh)) == (cur, hist)
 
 
+def test_numbered_rows_travel_in_blocks_and_stay_whole(spark, capsys):
+    rows = [(k, None if k % 3 else f"straße {k}", dt.date(2024, 1, 1 + k % 28), dt.datetime(2024, 1, 1, k % 24)) for k in range(0, 90, 2)]
+    df = spark.createDataFrame(rows, "k long, text string, day date, at timestamp")
+    numbered = surrogate.dense_ids(df, "k", width=20)
+    assert [tuple(r) for r in numbered.orderBy("id").collect()] == [(*r, i) for i, r in enumerate(rows, 1)]
+    numbered.explain("formatted")
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("_rows" in e for e in exchanged) and not any("text" in e for e in exchanged)
+
+
+def test_merged_digests_are_shuffled_in_half_their_length(spark):
+    texts = [hashlib.md5(b"a").hexdigest(), "A" * 32, "0" * 32 + "\n", "", "é", "\0" * 16, "abc", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", merge.packed(F.col("t")).alias("p"))
+    got = df.select("t", "p", merge.unpacked(F.col("p")).alias("back")).collect()
+    assert [r["back"] for r in got] == texts
+    assert len(got[0]["p"]) == 16 and len({bytes(r["p"]) for r in got if r["p"] is not None}) == len(texts) - 1
+
+
 def test_dense_ids_over_several_ranges(spark):
     rows = [(i * 3 + (i % 5),) for i in range(200)]
     df = spark.createDataFrame(rows, "k BIGINT")
