@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from dimforge.llm import katz
 from dimforge.llm.katz import KatzModel
+from dimforge.session import shared_root
 
 
 def texts(n=300):
@@ -74,6 +76,16 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, frequent):
     assert len(got) == len(scored)
 
 
+def test_a_stored_pair_takes_a_few_bytes(spark):
+    """Made-up texts in which hardly any pair occurs twice."""
+    rng = random.Random(5)
+    trained = [(" ".join(f"w{rng.randrange(20_000)}" for _ in range(500)),) for _ in range(400)]
+    kept = lambda: sum(f.stat().st_size for f in Path(shared_root(spark)).rglob("*.parquet"))
+    before = kept()
+    KatzModel(spark.createDataFrame(trained, "text string"))
+    assert kept() - before < 5 * 400 * 500
+
+
 def test_probabilities_add_up_to_one():
     trained = texts()
     log_p, words = brute_force(trained), {w for t in trained for w in [*t.split(), "", "unknown"]}
