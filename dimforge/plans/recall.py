@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.keys import entity_key
 from dimforge.operators.diff import UPDATED, row_changes
+from dimforge.operators.membership import split_by_keys
 from dimforge.plans import patients as P
 from dimforge.plans.control import CURRENT, HISTORY
 from dimforge.session import run_folder, shared_root
@@ -36,13 +37,13 @@ def recall(marts: TableSet, visits: DataFrame, recalled: Column) -> DataFrame:
     shared_root(marts.spark)
     recalled = F.coalesce(recalled, F.lit(False))
     patients = visits.where(recalled).select(entity_key(F.col(P.KEY)).alias("_patient")).distinct().checkpoint()
-    of_them = lambda rows, patient, how: rows.join(patients, patient == F.col("_patient"), how)
-    rebuilt = marts_of(of_them(visits.where(~recalled), entity_key(F.col(P.KEY)), "left_semi"))
-    stored = {t: marts.read(t) for t in rebuilt}
-    marts.replace({t: of_them(stored[t], F.col(PATIENT[t]), "left_anti").unionByName(rebuilt[t]) for t in rebuilt})
-    changes = [row_changes(of_them(stored[t], F.col(PATIENT[t]), "left_semi"), rebuilt[t], "id").select(
+    theirs, _ = split_by_keys(visits.where(~recalled), entity_key(F.col(P.KEY)), patients)
+    rebuilt = marts_of(theirs)
+    stored = {t: split_by_keys(marts.read(t), F.col(PATIENT[t]), patients) for t in rebuilt}
+    marts.replace({t: others.unionByName(rebuilt[t]) for t, (_, others) in stored.items()})
+    changes = [row_changes(before, rebuilt[t], "id").select(
         F.lit(t).alias("table_name"), "id", F.when(F.col("change") == UPDATED, "changed").otherwise(F.col("change")).alias("change"),
-        "changed_columns") for t in rebuilt]
+        "changed_columns") for t, (before, _) in stored.items()]
     return changes[0].unionByName(changes[1])
 
 
