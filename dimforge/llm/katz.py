@@ -376,7 +376,9 @@ class KatzModel:
 
 def _gains(keys: np.ndarray, counts: np.ndarray, factors: list[float], words: Words, after: np.ndarray) -> np.ndarray:
     """What seen pairs of frequent words add to the score of pairs that aren't seen."""
-    return np.log10(_taken_off(counts, factors)) - words.log_p[keys & (1 << _BITS) - 1] - after[keys >> _BITS]
+    known = words.log_p[keys & (1 << _BITS) - 1] + after[keys >> _BITS]
+    # In single precision, like the gains in the table of n-grams.
+    return (np.log10(_taken_off(counts, factors)) - known).astype(np.float32).astype(float)
 
 
 def _answered(sought: pa.Table, counted: pa.Table, words: Broadcast, after: Broadcast, factors: list[float]) -> pa.Table:
